@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from treeshred.operators.shred import TableSpec
+from treeshred.plans import analytics as A
+from treeshred.plans import checks as C
 from treeshred.plans import roof_model as M
 from treeshred.plans import roof_tables as R
 from treeshred.plans import staging as S
@@ -154,3 +156,119 @@ def stage_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_with_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.read_with_schema(staged_documents(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Reports and checks over the parsed documents
+# --------------------------------------------------------------------------
+
+
+def _planes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.table(site_models(spark, tables_dir, [M.MOUNTING_PLANE]), M.MOUNTING_PLANE)
+
+
+def _installation_planes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.installation_planes(site_models(spark, tables_dir, [A.INSTALLATION_PLANE]))
+
+
+def parse_date_created(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.parse_date_created(site_models(spark, tables_dir))
+
+
+def latest_roof_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.latest_roof_version(site_models(spark, tables_dir))
+
+
+def current_mounting_planes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.current_mounting_planes(site_models(spark, tables_dir))
+
+
+def roof_area_by_orientation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.roof_area_by_orientation(_planes(spark, tables_dir))
+
+
+def document_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.document_summary(site_models(spark, tables_dir))
+
+
+def installation_roof_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.installation_roof_stats(
+        site_models(spark, tables_dir), _installation_planes(spark, tables_dir)
+    )
+
+
+def plane_stats_by_material(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.plane_stats_by_material(_planes(spark, tables_dir))
+
+
+def edge_condition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.edge_condition_counts(exterior_ring_edge(spark, tables_dir))
+
+
+def top_roofs_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.top_roofs_by_area(_planes(spark, tables_dir))
+
+
+def roof_area_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.roof_area_rollup(_installation_planes(spark, tables_dir))
+
+
+def installation_roof_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.installation_roof_rank(_installation_planes(spark, tables_dir))
+
+
+def monthly_roof_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.monthly_roof_counts(site_models(spark, tables_dir))
+
+
+def units_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.units_report(site_models(spark, tables_dir))
+
+
+def approx_distinct_roofs_by_installation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_distinct_roofs_by_installation(site_models(spark, tables_dir))
+
+
+def approx_pitch_quantiles_by_material(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_pitch_quantiles_by_material(_planes(spark, tables_dir))
+
+
+def version_plane_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.version_plane_diff(site_models(spark, tables_dir))
+
+
+def declared_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = M.DECLARED_KEYS.keys()
+    specs = {name: M.TABLE_SET[name] for name in names}
+    sm = site_models(spark, tables_dir, list(specs.values()))
+    return C.declared_key_check(
+        {name: R.table(sm, spec) for name, spec in specs.items()}, M.DECLARED_KEYS
+    )
+
+
+def penetration_obstruction_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.penetration_obstruction_orphans(site_models(spark, tables_dir))
+
+
+def ring_closure_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.ring_closure_check(site_models(spark, tables_dir))
+
+
+def plane_area_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.plane_area_check(site_models(spark, tables_dir))
+
+
+def total_roof_area_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.total_roof_area_check(site_models(spark, tables_dir))
+
+
+def null_sentinel_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.null_sentinel_profile(site_models(spark, tables_dir, [M.EXTERIOR_RING_EDGE]))
+
+
+def shared_edge_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.shared_edge_adjacency(site_models(spark, tables_dir))
+
+
+def roof_face_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.roof_face_components(site_models(spark, tables_dir))
