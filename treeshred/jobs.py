@@ -155,7 +155,7 @@ def stage_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_with_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.read_with_schema(staged_documents(spark, tables_dir))
+    return S.read_with_schema(_staged_written(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------
@@ -272,3 +272,123 @@ def shared_edge_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roof_face_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.roof_face_components(site_models(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Whole ingest, sinks and reports over staged documents
+# --------------------------------------------------------------------------
+
+
+def _staged_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from treeshred.sinks.files import write_parquet
+    from treeshred.sinks.locations import fresh_folder
+
+    path = write_parquet(staged_documents(spark, tables_dir), fresh_folder(spark, "staged"))
+    return spark.read.parquet(path)
+
+
+def ingest_survey_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole ingest into a fresh folder; row counts of the eight CSV tables."""
+    from treeshred.plans import ingest as I
+    from treeshred.sinks.locations import fresh_folder
+
+    repairs, tokens = repair_rules(spark, tables_dir)
+    result = I.ingest(
+        spark, survey_files(spark, tables_dir), repairs, fresh_folder(spark, "ingest"), tokens
+    )
+    return I.written_row_counts(spark, result.tables, "csv")
+
+
+def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the mounting plane table as CSV and read it back under its schema."""
+    from treeshred.sinks.files import read_csv
+    from treeshred.sinks.files import write_csv as write
+    from treeshred.sinks.locations import fresh_folder
+
+    table = mounting_plane(spark, tables_dir)
+    path = write(table, fresh_folder(spark, "csv"))
+    return read_csv(spark, path, table.schema)
+
+
+def _written_table_set(spark: SparkSession, tables_dir: str, fmt: str) -> DataFrame:
+    from treeshred.plans import ingest as I
+    from treeshred.sinks.files import write_table_set
+    from treeshred.sinks.locations import fresh_folder
+
+    specs = list(M.TABLE_SET.values())
+    parsed = site_models(spark, tables_dir, specs)
+    tables = {name: R.table(parsed, spec) for name, spec in M.TABLE_SET.items()}
+    paths = write_table_set(tables, fresh_folder(spark, f"tables-{fmt}"), fmt=fmt)
+    return I.written_row_counts(spark, paths, fmt)
+
+
+def write_table_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight flat tables as CSV folders; row counts read back."""
+    return _written_table_set(spark, tables_dir, "csv")
+
+
+def write_parquet_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight flat tables as Parquet folders; row counts read back."""
+    return _written_table_set(spark, tables_dir, "parquet")
+
+
+def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from treeshred.plans import ingest as I
+
+    return I.late_file_report(_staged_written(spark, tables_dir))
+
+
+def duplicate_document_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from treeshred.plans import ingest as I
+
+    return I.duplicate_document_files(_staged_written(spark, tables_dir))
+
+
+def schema_type_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from treeshred.plans import ingest as I
+
+    return I.schema_type_mismatch_report(_staged_written(spark, tables_dir))
+
+
+def infer_exemplar_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schema inferred from the first valid document (smallest file_path)."""
+    from pyspark.sql import functions as F
+
+    from treeshred.plans import ingest as I
+
+    files = survey_files(spark, tables_dir)
+    first = (
+        S.assess(files, [])
+        .filter(F.col("json_status") == "object")
+        .agg(F.min("file_path").alias("p"))
+        .first()
+    )
+    return I.infer_exemplar_schema(spark, files, first["p"])
+
+
+def upsert_latest_roofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge staged deliveries, a landing month at a time, into a roof-keyed table."""
+    from pyspark.sql import functions as F
+
+    from treeshred.plans import upsert as U
+    from treeshred.sinks.locations import fresh_folder
+
+    staged = _staged_written(spark, tables_dir)
+    candidates = U.candidates(staged)
+    target = fresh_folder(spark, "roofs")
+    # Deliveries are merged in two halves (odd and even landing months) to
+    # exercise the incremental merge; the result equals a single merge.
+    month = F.month("landed_at") % 2
+    out = U.upsert(spark, target, 0, candidates.filter(month == 0))
+    out = U.upsert(spark, target, 1, candidates.filter(month == 1))
+    return U.current_roofs(spark, out)
+
+
+def shred_order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from treeshred.plans import orders as O
+
+    return O.shred_order_documents(
+        read_table(spark, tables_dir, "customer"),
+        read_table(spark, tables_dir, "orders"),
+        read_table(spark, tables_dir, "lineitem"),
+    )

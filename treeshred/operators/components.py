@@ -9,11 +9,18 @@ times does not grow its group.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Executors get this module's functions by value, so they need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _solve(group_cols: list[str]):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:

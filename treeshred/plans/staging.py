@@ -63,24 +63,32 @@ def assess(files: DataFrame, repairs: list[J.RepairRule]) -> DataFrame:
         F.when(F.col("json_status") == "object", J.one_line(F.col("content"))).alias(
             "one_line"
         ),
-    ).withColumn("__text", F.col("one_line"))
-    # One projection per rule keeps each regex pass evaluated once.
+    )
+    # Each rule is counted on the normalised text and the repairs are applied
+    # as one linear chain. The rules touch disjoint keys, so the counts equal
+    # those of applying them one after another; keeping every expression
+    # referenced once also stops the optimizer from copying the chain when it
+    # pushes later filters down.
+    text = F.col("one_line")
+    repaired_text = text
     for rule in repairs:
-        changes = f"changes_{rule.rule_id}"
-        current = current.withColumn(changes, rule.count(F.col("__text"))).withColumn(
-            "__text",
-            F.when(F.col(changes) > 0, rule.apply(F.col("__text"))).otherwise(
-                F.col("__text")
-            ),
-        )
-    fired = [
-        F.when(F.col(f"changes_{r.rule_id}") > 0, F.lit(str(r.rule_id))) for r in repairs
-    ]
-    repaired = (
-        F.greatest(*[F.col(f"changes_{r.rule_id}") > 0 for r in repairs], F.lit(False))
+        repaired_text = rule.apply(repaired_text)
+    current = current.select(
+        "*",
+        *[rule.count(text).alias(f"changes_{rule.rule_id}") for rule in repairs],
+    )
+    any_change = (
+        F.greatest(F.lit(0), *[F.col(f"changes_{r.rule_id}") for r in repairs]) > 0
         if repairs
         else F.lit(False)
     )
+    current = current.withColumn(
+        "__text", F.when(any_change, repaired_text).otherwise(text)
+    )
+    fired = [
+        F.when(F.col(f"changes_{r.rule_id}") > 0, F.lit(str(r.rule_id))) for r in repairs
+    ]
+    repaired = any_change
     return current.select(
         "file_path",
         "landed_at",
