@@ -392,3 +392,59 @@ def shred_order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "orders"),
         read_table(spark, tables_dir, "lineitem"),
     )
+
+
+# --------------------------------------------------------------------------
+# Streaming jobs over the landing feed
+# --------------------------------------------------------------------------
+
+
+def _landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from treeshred.streaming.landing import read_landing_stream
+
+    return read_landing_stream(spark, tables_dir, "survey_files.parquet", files_per_batch=1)
+
+
+def incremental_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the delivered files through staging and shredding; row counts per table."""
+    from treeshred.sinks.locations import fresh_folder
+    from treeshred.streaming import ingest_stream as IS
+
+    repairs, tokens = repair_rules(spark, tables_dir)
+    run = fresh_folder(spark, "incremental")
+    IS.run_incremental_ingest(
+        spark, _landing_stream(spark, tables_dir), repairs, tokens, f"{run}/out", f"{run}/checkpoints"
+    )
+    return IS.row_counts(spark, f"{run}/out")
+
+
+def stream_landing_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from treeshred.sinks.locations import fresh_folder
+    from treeshred.streaming import monitoring
+
+    repairs, _ = repair_rules(spark, tables_dir)
+    run = fresh_folder(spark, "landing-counts")
+    return monitoring.run_landing_status_counts(
+        spark, _landing_stream(spark, tables_dir), repairs, f"{run}/out", f"{run}/checkpoint"
+    )
+
+
+def stream_dedupe_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from treeshred.sinks.locations import fresh_folder
+    from treeshred.streaming import monitoring
+
+    repairs, _ = repair_rules(spark, tables_dir)
+    run = fresh_folder(spark, "dedupe")
+    return monitoring.run_dedupe_documents(
+        spark, _landing_stream(spark, tables_dir), repairs, f"{run}/out", f"{run}/checkpoint"
+    )
+
+
+def stream_windowed_plane_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from treeshred.sinks.locations import fresh_folder
+    from treeshred.streaming import monitoring
+
+    run = fresh_folder(spark, "hourly-planes")
+    return monitoring.run_windowed_plane_counts(
+        spark, _landing_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint"
+    )
