@@ -448,3 +448,20 @@ def stream_windowed_plane_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return monitoring.run_windowed_plane_counts(
         spark, _landing_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint"
     )
+
+
+# --------------------------------------------------------------------------
+# Geometry matching and learning
+# --------------------------------------------------------------------------
+
+
+def near_duplicate_roofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from treeshred.plans import geometry_ml as G
+
+    return G.near_duplicate_roofs(site_models(spark, tables_dir))
+
+
+def edge_condition_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from treeshred.plans import geometry_ml as G
+
+    return G.edge_condition_classifier(site_models(spark, tables_dir, [G.EDGE_WITH_PLANE]))
