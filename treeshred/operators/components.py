@@ -37,11 +37,14 @@ def _solve(group_cols: list[str]):
         def key(v):
             return None if pd.isna(v) else int(v)
 
-        for v in pdf["node"]:
+        node_rows = pdf["link_a"].isna()
+        for v in pdf.loc[node_rows, "node"]:
             parent.setdefault(key(v), key(v))
         for a, b in zip(pdf["link_a"], pdf["link_b"]):
             if pd.isna(a) or pd.isna(b):
                 continue
+            parent.setdefault(key(a), key(a))
+            parent.setdefault(key(b), key(b))
             ra, rb = find(key(a)), find(key(b))
             if ra != rb:
                 parent[ra] = rb
