@@ -18,7 +18,7 @@ from treeshred.plans import checks as C
 from treeshred.plans import roof_model as M
 from treeshred.plans import roof_tables as R
 from treeshred.plans import staging as S
-from treeshred.sources.tables import read_for_specs, read_table
+from treeshred.sources.tables import read_for_specs, read_table, spread
 
 
 # --------------------------------------------------------------------------
@@ -34,14 +34,14 @@ def site_models(
 ) -> DataFrame:
     """The parsed documents; with `specs`, only the nested fields they read."""
     if specs is None:
-        return read_table(spark, tables_dir, "site_models", M.SITE_MODELS)
-    return read_for_specs(
-        spark, tables_dir, "site_models", M.SITE_MODELS, specs, extra_paths
+        return spread(read_table(spark, tables_dir, "site_models", M.SITE_MODELS))
+    return spread(
+        read_for_specs(spark, tables_dir, "site_models", M.SITE_MODELS, specs, extra_paths)
     )
 
 
 def survey_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "survey_files")
+    return spread(read_table(spark, tables_dir, "survey_files"))
 
 
 def repair_rules(spark: SparkSession, tables_dir: str):
@@ -402,7 +402,9 @@ def shred_order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from treeshred.streaming.landing import read_landing_stream
 
-    return read_landing_stream(spark, tables_dir, "survey_files.parquet", files_per_batch=1)
+    stream = read_landing_stream(spark, tables_dir, "survey_files.parquet", files_per_batch=1)
+    # One landing file is one task; spread its rows over the cores.
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def incremental_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,6 +46,18 @@ def plane_count(site_model: Column) -> Column:
     )
 
 
+def ordered_sum(column: str) -> Column:
+    """Sum of a roof's values added in sorted order, null when all are null.
+
+    Used for per-roof totals that are ranked: equal sets of values always give
+    bit-identical sums, so ties stay ties whatever order rows arrive in. The
+    list is one roof's planes, never a large group.
+    """
+    values = F.array_sort(F.collect_list(column))
+    total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+    return F.when(F.count(column) > 0, total)
+
+
 def with_created_at(site_models: DataFrame) -> DataFrame:
     return site_models.withColumn("created_at", parse_iso_utc(F.col("dateCreated")))
 
@@ -221,7 +233,7 @@ def top_roofs_by_area(planes: DataFrame, k: int = 10) -> DataFrame:
     """
     totals = (
         planes.groupBy("roof_id")
-        .agg(F.sum("area").alias("total_area"), F.count(F.lit(1)).alias("plane_count"))
+        .agg(ordered_sum("area").alias("total_area"), F.count(F.lit(1)).alias("plane_count"))
         .filter(F.col("total_area").isNotNull())
     )
     top = totals.orderBy(F.col("total_area").desc(), F.col("roof_id").asc()).limit(k)
@@ -253,7 +265,7 @@ def roof_area_rollup(planes: DataFrame) -> DataFrame:
 def installation_roof_rank(planes: DataFrame) -> DataFrame:
     """Roofs of each installation numbered by total plane area, largest first."""
     totals = planes.groupBy("installationId", "roof_id").agg(
-        F.sum("area").alias("total_area")
+        ordered_sum("area").alias("total_area")
     )
     ranked = row_number_within(
         totals,

@@ -1,7 +1,7 @@
 -- Roofs of each installation ranked by total plane area.
 SELECT installationId, roof_id, total_area,
        CAST(row_number() OVER (PARTITION BY installationId ORDER BY total_area DESC NULLS LAST, roof_id) AS BIGINT) AS roof_rank
-FROM (SELECT installationId, roof_id, sum(area) AS total_area FROM (SELECT DISTINCT s.installationId, pl.id AS mounting_plane_id, s.id AS roof_id, pl.area, pl.azimuthAngle AS azimuth_angle,
+FROM (SELECT installationId, roof_id, CASE WHEN count(area) = 0 THEN NULL ELSE list_reduce(list_prepend(0.0, list_sort(list(area) FILTER (WHERE area IS NOT NULL))), lambda a, b: a + b) END AS total_area FROM (SELECT DISTINCT s.installationId, pl.id AS mounting_plane_id, s.id AS roof_id, pl.area, pl.azimuthAngle AS azimuth_angle,
        pl.azimuthVector.x AS azimuth_vector_x, pl.azimuthVector.y AS azimuth_vector_y, pl.azimuthVector.z AS azimuth_vector_z,
        pl.centroid.x AS centroid_x, pl.centroid.y AS centroid_y, pl.centroid.z AS centroid_z,
        pl.coordinateSystem.xAxis.x AS coordinate_system_xaxis_x, pl.coordinateSystem.xAxis.y AS coordinate_system_xaxis_y, pl.coordinateSystem.xAxis.z AS coordinate_system_xaxis_z,

@@ -37,3 +37,17 @@ def read_for_specs(
     """
     paths = [p for spec in specs for p in required_paths(spec)] + list(extra_paths)
     return read_table(spark, tables_dir, name, prune_schema(full_schema, paths))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan gives fewer partitions than that.
+
+    A table stored as one large row group is read by a single task; the per-row
+    work after it (JSON validation, repairs, explodes) would then run serially.
+    Large inputs already have more partitions than cores and are left as they
+    are, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
