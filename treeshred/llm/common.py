@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from treeshred.sinks.locations import fresh_folder
 from treeshred.sources.tables import read_table
@@ -52,3 +55,26 @@ def unused(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def add_from_text(
+    docs: DataFrame, added: dict[str, str], compute: Callable[[list[str | None]], Sequence[Sequence]], column: str = "text"
+) -> DataFrame:
+    """`docs` plus the columns `added` (name and type), computed in Python from `column`.
+
+    `compute` takes the values of one Arrow batch and returns one sequence for each new
+    column. A new column whose name `docs` already uses gets an underscore at its end.
+    """
+    new = T.StructType.fromDDL(", ".join(f"{unused(docs, name)} {kind}" for name, kind in added.items()))
+    schema = T.StructType([*docs.schema.fields, *new.fields])
+    names, at = schema.names, docs.columns.index(column)
+    kinds = to_arrow_schema(new).types
+
+    def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                values = compute(batch.column(at).to_pylist())
+                arrays = [pa.array(v, kind) for v, kind in zip(values, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *arrays], names=names)
+
+    return docs.mapInArrow(extended, schema)
