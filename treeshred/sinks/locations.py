@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,17 +12,16 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for durable intermediate data.
 
-    Taken from the session's `spark.checkpoint.dir` (or the checkpoint folder
-    set on the SparkContext). Jobs never fall back to a machine-local folder:
-    on a cluster, executors could not see it.
+    Taken from the session's `spark.checkpoint.dir` (or the checkpoint folder set on the
+    SparkContext). Only a session that runs in a single process may go without: it gets a
+    new temporary folder. On a cluster, executors could not see one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach"
-        )
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="treeshred-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
