@@ -29,6 +29,9 @@ NEIGHBOURS = 4
 #: candidates may lack: over four standard deviations at a similarity of 0.85.
 SKETCHED, SLACK = 64, 0.2
 
+#: Up to so many ids of documents with candidates are sent to every task.
+BROADCAST_IDS = 2_000_000
+
 _MULTIPLIERS = np.random.default_rng(20).integers(0, 1 << 63, TREES * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -214,7 +217,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("doc_id"), F.first("labels").alias("labels"), F.first("sketch").alias("sketch")
     )
     pairs = written(candidates(nodes.drop("digest"), percent / 100), "near-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-wanted")
+    if wanted.count() <= BROADCAST_IDS:  # else both sides are shuffled
+        wanted = F.broadcast(wanted)
     texts = written(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
 
     first = written(links(pairs.where("near"), texts, width, percent), "near-links")
