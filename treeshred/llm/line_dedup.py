@@ -62,7 +62,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
     an id count as one holder and get the same bitmap.
     """
     lines = written(line_hashes(docs, min_chars), "line-hashes")
-    dropped = lines.join(shared_lines(lines, min_docs), _HASH).where("doc_id <> last_doc")
+    # Read from files, the shared lines are free to be dealt anew where one line is very common.
+    shared = written(shared_lines(lines, min_docs), "shared-lines")
+    dropped = lines.join(shared, _HASH).where("doc_id <> last_doc")
     return (
         dropped.groupBy("doc_id", F.expr("line div 64").cast("int").alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, line % 64))").alias("gone"))
