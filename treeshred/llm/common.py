@@ -16,6 +16,9 @@ from treeshred.sources.tables import read_table
 #: A word is a run of anything but space and the control characters \t \n \v \f \r.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Rows whose texts a Python worker holds at once.
+ROWS_AT_ONCE = 1000
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -57,12 +60,19 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ROWS_AT_ONCE, as texts take far more memory in Python."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def add_from_text(
     docs: DataFrame, added: dict[str, str], compute: Callable[[list[str | None]], Sequence[Sequence]], column: str = "text"
 ) -> DataFrame:
     """`docs` plus the columns `added` (name and type), computed in Python from `column`.
 
-    `compute` takes the values of one Arrow batch and returns one sequence for each new
+    `compute` takes the values of some rows and returns one sequence for each new
     column. A new column whose name `docs` already uses gets an underscore at its end.
     """
     new = T.StructType.fromDDL(", ".join(f"{unused(docs, name)} {kind}" for name, kind in added.items()))
@@ -71,10 +81,9 @@ def add_from_text(
     kinds = to_arrow_schema(new).types
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                values = compute(batch.column(at).to_pylist())
-                arrays = [pa.array(v, kind) for v, kind in zip(values, kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, *arrays], names=names)
+        for part in parts(batches):
+            values = compute(part.column(at).to_pylist())
+            arrays = [pa.array(v, kind) for v, kind in zip(values, kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=names)
 
     return docs.mapInArrow(extended, schema)
