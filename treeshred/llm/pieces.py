@@ -15,7 +15,6 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from treeshred.llm.common import add_from_text, documents
 
@@ -32,7 +31,7 @@ _PART = re.compile(f"\n|{SPACE}*[{_LETTERS}]+(?=[.,;:!?\n])|{SPACE}+[^{SPACE}\n]
 #: Segmentations of one word that dropout chooses from.
 VARIANTS = 2
 #: Words whose segmentation a worker remembers, for each variant.
-_REMEMBERED = 500_000
+_REMEMBERED = 300_000
 #: Words up to this length are segmented side by side, longer ones one at a time.
 _SHORT = 40
 _AT_ONCE = 20_000
@@ -250,9 +249,15 @@ def decode(tokens: DataFrame, model_file: str, column: str = "piece_ids") -> Dat
 
 def encode_and_verify(docs: DataFrame, model_file: str, seed: int = 0, dropout: float = 0.1) -> DataFrame:
     """(doc_id, n_pieces, piece_ids, lossless): ids of every text, and whether they decode to it."""
-    both = decode(encode(docs.select("doc_id", "text"), model_file, seed, dropout), model_file)
-    lossless = F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
-    return both.select("doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"), "piece_ids", lossless)
+
+    def verified(texts: list[str | None]) -> list[list]:
+        own = codec(model_file, seed, dropout)
+        found = own.encode([text or "" for text in texts])
+        ids = [None if text is None else ids for text, ids in zip(texts, found, strict=True)]
+        return [list(map(len, found)), ids, [own.decode(ids) == (text or "") for text, ids in zip(texts, found, strict=True)]]
+
+    added = {"n_pieces": "long", "piece_ids": "array<int>", "lossless": "boolean"}
+    return add_from_text(docs.select("doc_id", "text"), added, verified).drop("text")
 
 
 def piece_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
