@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,9 +30,17 @@ CHECKPOINT = 512
 BLOCK_IDS = 1_000_000
 
 #: The pieces of text whose ids a worker remembers.
-_REMEMBERED = 400_000
-#: Before a space that something else follows, the tokenizer always starts a new word.
-_WORD_START = re.compile(r" (?=\S)")
+_REMEMBERED = 600_000
+#: The tokenizer never joins what these leave apart. With several white spaces in a row, only the start of a word is safe.
+_SPACES = re.compile(r"\s\s")
+_SPACED = re.compile(r".+?(?= \S)|.+", re.DOTALL)
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PART = re.compile(rf" ?[{_LETTERS}]+(?![^.,;:!?\n ])|\n| ?[^ \n]+| ")
+
+
+#: Byte-level models write each byte as a character: printable ones as themselves, others from code 256 on.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_AS_CHARACTER = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)).difference(_PRINTED)))}
 
 
 @lru_cache(maxsize=1)
@@ -44,35 +52,44 @@ def _encoder(path: str):
     return tokenizer, {}
 
 
-def encode_texts(path: str, texts: list[str | None], end_id: int) -> list[bytes]:
-    """The ids of each text and `end_id`, as little-endian unsigned 32-bit integers.
+def _encode_words(tokenizer, words: list[str], id_type: str) -> dict[str, bytes]:
+    """The ids of each word. Plain words go straight to the byte-level model, which is faster."""
+    plain, other = {}, []
+    for word in words:
+        if word.removeprefix(" ").isalpha():
+            content = word.encode().decode("latin-1").translate(_AS_CHARACTER)
+            plain[word] = array(id_type, [token.id for token in tokenizer.model.tokenize(content)]).tobytes()
+        else:
+            other.append(word)
+    found = tokenizer.encode_batch_fast(other, add_special_tokens=False)
+    return plain | {word: array(id_type, own.ids).tobytes() for word, own in zip(other, found, strict=True)}
+
+
+def encode_texts(path: str, texts: list[str | None], end_id: int, id_type: str) -> list[bytes]:
+    """The ids of each text and `end_id` as integers of `id_type`.
 
-    Words repeat, so each is encoded once and remembered.
+    Words repeat, so each is encoded once and remembered while there is room.
     """
     tokenizer, known = _encoder(path)
-    words = []
-    for text in texts:
-        first, *others = _WORD_START.split(text or "")
-        words.append([first, *[f" {word}" for word in others]])
-    fresh = list({word for own in words for word in own if word not in known})
-    if len(known) + len(fresh) > _REMEMBERED:
-        known.clear()
-        fresh = list({word for own in words for word in own})
-    for start in range(0, len(fresh), 10_000):
-        part = fresh[start : start + 10_000]
-        for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-    end = np.array([end_id], "<u4").tobytes()
-    return [b"".join([*map(known.__getitem__, own), end]) for own in words]
-
-
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """`docs` plus ids: those of `text` and the end id, as 32-bit integers in binary.
-
-    A null text has the end id alone.
+    words = [(_SPACED if _SPACES.search(text) else _PART).findall(text) if text else [] for text in texts]
+    fresh = list(set().union(*words).difference(known))
+    known.update(_encode_words(tokenizer, fresh, id_type))
+    end = array(id_type, [end_id]).tobytes()
+    found = [b"".join([*map(known.__getitem__, own), end]) for own in words]
+    if len(known) > _REMEMBERED:  # The words seen first are the most frequent; keep those.
+        for word in fresh:
+            del known[word]
+    return found
+
+
+def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_type: str = "I") -> DataFrame:
+    """`docs` plus ids: those of `text` and the end id, as little-endian integers in binary.
+
+    `id_type` is I for 32 bits or H for 16; an id that does not fit stops the job. A null
+    text has the end id alone.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return add_from_text(docs, {"ids": "binary"}, lambda texts: [encode_texts(tokenizer_file, texts, end_id)])
+    return add_from_text(docs, {"ids": "binary"}, lambda texts: [encode_texts(tokenizer_file, texts, end_id, id_type)])
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -168,18 +185,18 @@ def unpack(payload: bytes, counts: np.ndarray, checkpoints: np.ndarray, lengths:
 _BLOCK = "part int, before long, doc_ids array<long>, counts array<long>, checkpoints array<long>, payload binary"
 
 
-def write_token_files(tokens: DataFrame, folder: str) -> None:
+def write_token_files(tokens: DataFrame, folder: str, id_type: str = "I") -> None:
     """Write (doc_id, ids) to `folder` as blocks in ascending doc_id order, null first.
 
     `folder`/code has the length of every id's code, `folder`/blocks the blocks. Only
     the counts, one row for each different id, reach Spark's driver.
     """
-    spark = tokens.sparkSession
+    spark, stored = tokens.sparkSession, np.dtype(f"<{id_type}")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            own = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"))
+            own = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), stored))
             longer, shorter = (own, total) if len(own) > len(total) else (total, own)
             longer[: len(shorter)] += shorter
             total = longer
@@ -200,8 +217,8 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
         size = 0
 
         def block() -> pa.RecordBatch:
-            sizes = np.array([len(text) // 4 for text in texts])
-            payload, starts = pack(np.frombuffer(b"".join(texts), "<u4"), lengths, codes)
+            sizes = np.array([len(text) // stored.itemsize for text in texts])
+            payload, starts = pack(np.frombuffer(b"".join(texts), stored), lengths, codes)
             begins = np.cumsum(sizes) - sizes
             marks = np.concatenate([np.arange(b, b + n, CHECKPOINT) for b, n in zip(begins, sizes, strict=True)])
             row = {"part": part, "before": before, "doc_ids": doc_ids, "counts": sizes.tolist(), "checkpoints": starts[marks].tolist(), "payload": payload}
@@ -214,7 +231,7 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 doc_ids.append(doc_id)
                 texts.append(ids)
-                size += len(ids) // 4
+                size += len(ids) // stored.itemsize
                 if size >= BLOCK_IDS:
                     yield block()
                     before += size
@@ -258,7 +275,8 @@ def token_file_report(
 ) -> DataFrame:
     """Per document as read back from the written files: place, number and checksum of its ids."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokens = written(tokenize(documents(spark, tables_dir, "doc_id", "text"), tokenizer_file, end_id).drop("text"), "token-ids")
+    docs = documents(spark, tables_dir, "doc_id", "text")
+    tokens = written(tokenize(docs, tokenizer_file, end_id, "H").drop("text"), "token-ids")
     folder = fresh_folder(spark, "token-files")
-    write_token_files(tokens, folder)
+    write_token_files(tokens, folder, "H")
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
