@@ -17,7 +17,7 @@ from treeshred.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Rows whose texts a Python worker holds at once.
-ROWS_AT_ONCE = 1000
+ROWS_AT_ONCE = 500
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 

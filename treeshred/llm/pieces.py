@@ -31,10 +31,10 @@ _PART = re.compile(f"\n|{SPACE}*[{_LETTERS}]+(?=[.,;:!?\n])|{SPACE}+[^{SPACE}\n]
 #: Segmentations of one word that dropout chooses from.
 VARIANTS = 2
 #: Words whose segmentation a worker remembers, for each variant.
-_REMEMBERED = 300_000
+_REMEMBERED = 220_000
 #: Words up to this length are segmented side by side, longer ones one at a time.
 _SHORT = 40
-_AT_ONCE = 20_000
+_AT_ONCE = 4000
 
 
 class Vocabulary:
@@ -170,13 +170,10 @@ class Codec:
         self.vocabulary, self.seed, self.dropout = Vocabulary(model_file), seed, dropout
         self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
 
-    def _learn(self, variant: int, words: set[str]) -> None:
-        """Segment the `words` that this variant does not know yet."""
+    def _learn(self, variant: int, words: set[str]) -> set[str]:
+        """Segment the `words` that this variant does not know yet, and return those."""
         known = self.known[variant]
         fresh = words.difference(known)
-        if len(known) + len(fresh) > _REMEMBERED:
-            known.clear()
-            fresh = words
         seed = (self.seed * VARIANTS + variant) & 0xFFFFFFFF
         keys = {word: zlib.crc32(word.encode("utf-8", "surrogatepass"), seed) for word in fresh}
         short = []
@@ -190,6 +187,7 @@ class Codec:
             part = short[start : start + _AT_ONCE]
             own = np.array([keys[word] for word in part], np.int64)
             known.update(zip(part, segment_short(part, self.vocabulary, own, self.dropout), strict=True))
+        return fresh
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; which variant a word gets depends on the text and its place."""
@@ -202,14 +200,17 @@ class Codec:
             turns.append(zlib.crc32(text.encode("utf-8", "surrogatepass")) % VARIANTS)
             for v in range(VARIANTS):
                 wanted[(turns[-1] + v) % VARIANTS].update(words[-1][v::VARIANTS])
-        for variant, own in enumerate(wanted):
-            self._learn(variant, own)
+        learned = [self._learn(variant, own) for variant, own in enumerate(wanted)]
         found = []
         for own, turn in zip(words, turns, strict=True):
             ids = [b""] * len(own)
             for v in range(VARIANTS):
                 ids[v::VARIANTS] = map(self.known[(turn + v) % VARIANTS].__getitem__, own[v::VARIANTS])
             found.append(np.frombuffer(b"".join(ids), "<i4"))
+        for known, fresh in zip(self.known, learned, strict=True):
+            if len(known) > _REMEMBERED:  # The words seen first are the most frequent; keep those.
+                for word in fresh:
+                    del known[word]
         return found
 
     def decode(self, ids: np.ndarray) -> str:
