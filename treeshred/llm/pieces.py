@@ -31,7 +31,7 @@ _PART = re.compile(f"\n|{SPACE}*[{_LETTERS}]+(?=[.,;:!?\n])|{SPACE}+[^{SPACE}\n]
 #: Segmentations of one word that dropout chooses from.
 VARIANTS = 2
 #: Words whose segmentation a worker remembers, for each variant.
-_REMEMBERED = 220_000
+_REMEMBERED = 150_000
 #: Words up to this length are segmented side by side, longer ones one at a time.
 _SHORT = 40
 _AT_ONCE = 4000
