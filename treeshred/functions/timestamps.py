@@ -27,3 +27,8 @@ def parse_iso_utc(text: Column) -> Column:
     canonical = F.concat(date, F.lit("T"), time, F.lit("."), fraction, offset)
     parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
     return F.when(text.rlike(ISO_DATE_TIME), parsed)
+
+
+def utc_date(moment: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))

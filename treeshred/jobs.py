@@ -399,10 +399,11 @@ def shred_order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _landing_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 100) -> DataFrame:
     from treeshred.streaming.landing import read_landing_stream
 
-    stream = read_landing_stream(spark, tables_dir, "survey_files.parquet", files_per_batch=1)
+    # As a pattern, the path may be one file or a folder of part files.
+    stream = read_landing_stream(spark, f"{tables_dir.rstrip('/')}/survey_files.parque[t]", files_per_batch=files_per_batch)
     # One landing file is one task; spread its rows over the cores.
     return stream.repartition(spark.sparkContext.defaultParallelism)
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from treeshred.sinks.locations import fresh_folder
+
 
 def row_number_within(
     df: DataFrame,
@@ -28,9 +30,12 @@ def row_number_within(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = [F.col(g) for g in group]
-    ranged = df.repartitionByRange(n, *group_cols, *order).withColumn(
+    folder = fresh_folder(spark, "ranking")
+    df.repartitionByRange(n, *group_cols, *order).withColumn(
         "__slice", F.spark_partition_id()
-    )
+    ).write.parquet(folder)
+    # Written once: computed twice, rows could fall into other slices each time.
+    ranged = spark.read.parquet(folder)
     within = Window.partitionBy("__slice", *group).orderBy(*order)
     local = ranged.withColumn("__local", F.row_number().over(within))
     sizes = ranged.groupBy("__slice", *group).agg(F.count(F.lit(1)).alias("__size"))

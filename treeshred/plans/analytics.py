@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treeshred.functions.geometry import compass_sector
-from treeshred.functions.timestamps import parse_iso_utc
+from treeshred.functions.timestamps import parse_iso_utc, utc_date
 from treeshred.operators.ranking import row_number_within
 from treeshred.operators.shred import TableSpec, shred
 from treeshred.plans import roof_model as M
@@ -278,7 +278,7 @@ def installation_roof_rank(planes: DataFrame) -> DataFrame:
 
 def monthly_roof_counts(site_models: DataFrame) -> DataFrame:
     """Documents, distinct roofs and installations per UTC month of creation."""
-    month = F.date_format(parse_iso_utc(F.col("dateCreated")), "yyyy-MM")
+    month = F.date_format(utc_date(parse_iso_utc(F.col("dateCreated"))), "yyyy-MM")
     return (
         site_models.withColumn("month", month)
         .groupBy("month")

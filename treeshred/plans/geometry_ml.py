@@ -44,7 +44,7 @@ def _plane_tokens(site_models: DataFrame) -> DataFrame:
     return planes.select("roof_id", "doc", "plane_id", token.alias("token"))
 
 
-def near_duplicate_roofs(site_models: DataFrame, min_planes: int = 3) -> DataFrame:
+def near_duplicate_roofs(site_models: DataFrame) -> DataFrame:
     """Documents whose plane-shape signature matches a document of another roof id.
 
     Columns: roof_id, signature, group_first_roof_id, group_roofs (distinct
@@ -54,7 +54,7 @@ def near_duplicate_roofs(site_models: DataFrame, min_planes: int = 3) -> DataFra
     signatures = tokens.groupBy("roof_id", "doc").agg(
         F.sha2(F.concat_ws(",", F.array_sort(F.collect_list("token"))), 256).alias("signature"),
         F.count(F.lit(1)).alias("plane_count"),
-    ).filter(F.col("plane_count") >= min_planes)
+    )
     groups = (
         signatures.groupBy("signature")
         .agg(
