@@ -42,11 +42,39 @@ def _strict_parse(content: Column) -> Column:
     return F.try_parse_json(wrapped)
 
 
+#: Spark's variants hold at most 128 MiB, and a text can take several times its size
+#: as one. Texts above this many bytes that do not fit are checked token by token.
+VARIANT_SAFE_BYTES = 16 * 1024 * 1024
+
+
+def is_json_by_tokens(content: Column) -> Column:
+    """True when `content` is exactly one JSON value, for texts of any size.
+
+    Spark's streaming JSON functions read the whole text without building it. They
+    also accept quotes of the wrong kind and control characters in strings, so those
+    are looked for first. Unlike is_strict_json(), repeated keys go unnoticed.
+    """
+    digest = F.md5(content)
+    wrapped = F.concat(F.lit("["), content, F.lit(',"'), digest, F.lit('"]'))
+    unescaped = F.regexp_replace(content, r"\\[^\x00-\x1F]", "")
+    outside_strings = F.regexp_replace(unescaped, r'"[^"\x00-\x1F]*+"', "")
+    return F.coalesce(
+        ~outside_strings.rlike("['\"]")
+        & (F.json_array_length(wrapped) == 2)
+        & (F.get_json_object(wrapped, "$[1]") == digest),
+        F.lit(False),
+    )
+
+
 def is_strict_json(content: Column) -> Column:
     """True when `content` is exactly one RFC 8259 JSON value, white space around allowed."""
     parsed = _strict_parse(content)
     second = F.try_variant_get(parsed, "$[1]", "string")
-    return F.coalesce(second == F.md5(content), F.lit(False))
+    return (
+        F.when(second == F.md5(content), F.lit(True))
+        .when(F.octet_length(content) > VARIANT_SAFE_BYTES, is_json_by_tokens(content))
+        .otherwise(F.lit(False))
+    )
 
 
 def json_status(content: Column) -> Column:

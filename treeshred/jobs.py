@@ -10,8 +10,12 @@ read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from treeshred.operators.flatten import scalar_paths
 from treeshred.operators.shred import TableSpec
 from treeshred.plans import analytics as A
 from treeshred.plans import checks as C
@@ -29,17 +33,21 @@ from treeshred.sources.tables import read_for_specs, read_table, spread
 def site_models(
     spark: SparkSession,
     tables_dir: str,
-    specs: list[TableSpec] | None = None,
-    extra_paths: list[tuple[str, ...]] = (),
+    specs: Sequence[TableSpec] = (),
+    fields: Sequence[str] = (),
 ) -> DataFrame:
-    """The parsed documents; with `specs`, only the nested fields they read."""
-    if specs is None:
-        return spread(read_table(spark, tables_dir, "site_models", M.SITE_MODELS))
+    """The parsed documents, with only the nested fields that `specs` and `fields` reach."""
     return spread(
-        read_for_specs(spark, tables_dir, "site_models", M.SITE_MODELS, specs, extra_paths)
+        read_for_specs(spark, tables_dir, "site_models", M.SITE_MODELS, specs, fields)
     )
 
 
+#: What names a document and orders the deliveries of one roof.
+DELIVERY = ("id", "installationId", "version", "dateCreated", "source_file_name")
+_PLANE = "siteModel.buildings.mountingPlanes"
+_RING_POINTS = tuple(f"{_PLANE}.polygon.exteriorRing.edges.{p}" for p in ("startPoint", "endPoint"))
+
+
 def survey_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "survey_files"))
 
@@ -89,7 +97,10 @@ def null_sentinels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_struct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scalar leaves of each document's site model as snake_case columns."""
-    return R.flatten_site_model(site_models(spark, tables_dir))
+    arrays = ["siteModel.buildings.*", "siteModel.obstructions.*"]
+    return R.flatten_site_model(
+        site_models(spark, tables_dir, fields=["id", *scalar_paths(M.SITE_MODEL, "siteModel"), *arrays])
+    )
 
 
 # --------------------------------------------------------------------------
@@ -172,15 +183,21 @@ def _installation_planes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_date_created(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.parse_date_created(site_models(spark, tables_dir))
+    return A.parse_date_created(
+        site_models(spark, tables_dir, fields=DELIVERY)
+    )
 
 
 def latest_roof_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.latest_roof_version(site_models(spark, tables_dir))
+    return A.latest_roof_version(
+        site_models(spark, tables_dir, fields=[*DELIVERY, f"{_PLANE}.*"])
+    )
 
 
 def current_mounting_planes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.current_mounting_planes(site_models(spark, tables_dir))
+    return A.current_mounting_planes(
+        site_models(spark, tables_dir, [M.MOUNTING_PLANE], DELIVERY)
+    )
 
 
 def roof_area_by_orientation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,12 +205,17 @@ def roof_area_by_orientation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.document_summary(site_models(spark, tables_dir))
+    counted = [
+        f"{_PLANE}.polygon.exteriorRing.edges.*",
+        f"{_PLANE}.penetrations.*",
+        "siteModel.obstructions.*",
+    ]
+    return A.document_summary(site_models(spark, tables_dir, fields=[*DELIVERY, *counted]))
 
 
 def installation_roof_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.installation_roof_stats(
-        site_models(spark, tables_dir), _installation_planes(spark, tables_dir)
+        site_models(spark, tables_dir, fields=DELIVERY), _installation_planes(spark, tables_dir)
     )
 
 
@@ -218,15 +240,21 @@ def installation_roof_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_roof_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.monthly_roof_counts(site_models(spark, tables_dir))
+    return A.monthly_roof_counts(
+        site_models(spark, tables_dir, fields=DELIVERY)
+    )
 
 
 def units_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.units_report(site_models(spark, tables_dir))
+    return A.units_report(
+        site_models(spark, tables_dir, fields=["id", "siteModel.units"])
+    )
 
 
 def approx_distinct_roofs_by_installation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.approx_distinct_roofs_by_installation(site_models(spark, tables_dir))
+    return A.approx_distinct_roofs_by_installation(
+        site_models(spark, tables_dir, fields=DELIVERY)
+    )
 
 
 def approx_pitch_quantiles_by_material(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,7 +262,9 @@ def approx_pitch_quantiles_by_material(spark: SparkSession, tables_dir: str) ->
 
 
 def version_plane_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.version_plane_diff(site_models(spark, tables_dir))
+    return A.version_plane_diff(
+        site_models(spark, tables_dir, fields=[*DELIVERY, f"{_PLANE}.id"])
+    )
 
 
 def declared_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,19 +277,35 @@ def declared_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def penetration_obstruction_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.penetration_obstruction_orphans(site_models(spark, tables_dir))
+    links = [
+        f"{_PLANE}.id",
+        f"{_PLANE}.penetrations.id",
+        f"{_PLANE}.penetrations.obstructionId",
+        "siteModel.obstructions.id",
+    ]
+    return C.penetration_obstruction_orphans(site_models(spark, tables_dir, fields=["id", *links]))
 
 
 def ring_closure_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.ring_closure_check(site_models(spark, tables_dir))
+    return C.ring_closure_check(
+        site_models(spark, tables_dir, fields=["id", f"{_PLANE}.id", *_RING_POINTS])
+    )
 
 
 def plane_area_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.plane_area_check(site_models(spark, tables_dir))
+    measured = [
+        "siteModel.units",
+        f"{_PLANE}.id",
+        f"{_PLANE}.area",
+        f"{_PLANE}.polygon.exteriorRing.edges.startPoint",
+        f"{_PLANE}.polygon.interiorRings.edges.startPoint",
+    ]
+    return C.plane_area_check(site_models(spark, tables_dir, fields=["id", *measured]))
 
 
 def total_roof_area_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.total_roof_area_check(site_models(spark, tables_dir))
+    totals = ["siteModel.buildings.totalRoofArea", f"{_PLANE}.id", f"{_PLANE}.area"]
+    return C.total_roof_area_check(site_models(spark, tables_dir, fields=["id", *totals]))
 
 
 def null_sentinel_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,11 +313,15 @@ def null_sentinel_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shared_edge_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.shared_edge_adjacency(site_models(spark, tables_dir))
+    return C.shared_edge_adjacency(
+        site_models(spark, tables_dir, fields=["id", f"{_PLANE}.id", *_RING_POINTS])
+    )
 
 
 def roof_face_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.roof_face_components(site_models(spark, tables_dir))
+    return C.roof_face_components(
+        site_models(spark, tables_dir, fields=[*DELIVERY, f"{_PLANE}.id", *_RING_POINTS])
+    )
 
 
 # --------------------------------------------------------------------------
@@ -315,10 +365,13 @@ def _written_table_set(spark: SparkSession, tables_dir: str, fmt: str) -> DataFr
     from treeshred.sinks.files import write_table_set
     from treeshred.sinks.locations import fresh_folder
 
-    specs = list(M.TABLE_SET.values())
-    parsed = site_models(spark, tables_dir, specs)
-    tables = {name: R.table(parsed, spec) for name, spec in M.TABLE_SET.items()}
-    paths = write_table_set(tables, fresh_folder(spark, f"tables-{fmt}"), fmt=fmt)
+    # All eight tables start from one kept copy of the nested fields they need.
+    parsed = site_models(spark, tables_dir, list(M.TABLE_SET.values())).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables = {name: R.table(parsed, spec) for name, spec in M.TABLE_SET.items()}
+        paths = write_table_set(tables, fresh_folder(spark, f"tables-{fmt}"), fmt=fmt)
+    finally:
+        parsed.unpersist()
     return I.written_row_counts(spark, paths, fmt)
 
 
@@ -404,8 +457,7 @@ def _landing_stream(spark: SparkSession, tables_dir: str, files_per_batch: int =
 
     # As a pattern, the path may be one file or a folder of part files.
     stream = read_landing_stream(spark, f"{tables_dir.rstrip('/')}/survey_files.parque[t]", files_per_batch=files_per_batch)
-    # One landing file is one task; spread its rows over the cores.
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    return spread(stream)
 
 
 def incremental_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,7 +513,8 @@ def stream_windowed_plane_counts(spark: SparkSession, tables_dir: str) -> DataFr
 def near_duplicate_roofs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from treeshred.plans import geometry_ml as G
 
-    return G.near_duplicate_roofs(site_models(spark, tables_dir))
+    shapes = ["siteModel.units.area", *(f"{_PLANE}.{m}" for m in ("id", "area", "pitchAngle"))]
+    return G.near_duplicate_roofs(site_models(spark, tables_dir, fields=["id", *shapes]))
 
 
 def edge_condition_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

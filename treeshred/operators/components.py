@@ -2,16 +2,15 @@
 
 Each group (for example one document) holds its nodes and links; groups are
 hash-partitioned by key and each is solved in one task with a union-find over
-Arrow batches. This suits graphs that are bounded by one record's size; the
-nodes and links are de-duplicated before grouping, so a record delivered many
-times does not grow its group.
+Arrow columns, which keep 64-bit ids exact beside nulls. This suits graphs that
+are bounded by one record's size.
 """
 
 from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,44 +22,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _solve(group_cols: list[str]):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        parent: dict = {}
+    def solve(group: pa.Table) -> pa.Table:
+        parent: dict[int | None, int | None] = {}
 
-        def find(x):
-            root = x
-            while parent[root] != root:
-                root = parent[root]
-            while parent[x] != root:
-                parent[x], x = root, parent[x]
-            return root
+        def find(node):
+            while (above := parent.setdefault(node, node)) != node:
+                parent[node] = parent[above]
+                node = above
+            return node
 
-        def key(v):
-            return None if pd.isna(v) else int(v)
-
-        node_rows = pdf["link_a"].isna()
-        for v in pdf.loc[node_rows, "node"]:
-            parent.setdefault(key(v), key(v))
-        for a, b in zip(pdf["link_a"], pdf["link_b"]):
-            if pd.isna(a) or pd.isna(b):
-                continue
-            parent.setdefault(key(a), key(a))
-            parent.setdefault(key(b), key(b))
-            ra, rb = find(key(a)), find(key(b))
-            if ra != rb:
-                parent[ra] = rb
+        for a, b in zip(group["a"].to_pylist(), group["b"].to_pylist(), strict=True):
+            parent[find(a)] = find(b)
         members: dict = {}
-        for node in parent:
+        for node in list(parent):
             members.setdefault(find(node), []).append(node)
         rows = []
         for nodes in members.values():
-            ids = [n for n in nodes if n is not None]
-            smallest = min(ids) if ids else None
-            for n in nodes:
-                rows.append((n, smallest, len(nodes)))
-        out = pd.DataFrame(rows, columns=["node", "component_id", "component_size"])
-        for i, c in enumerate(group_cols):
-            out.insert(i, c, [pdf[c].iloc[0]] * len(out))
-        return out.astype({"node": "Int64", "component_id": "Int64", "component_size": "int64"})
+            smallest = min((n for n in nodes if n is not None), default=None)
+            rows += [(node, smallest, len(nodes)) for node in nodes]
+        found = {
+            name: pa.array(values, pa.int64())
+            for name, values in zip(("node", "component_id", "component_size"), zip(*rows), strict=True)
+        }
+        keys = {c: pa.array([group[c][0].as_py()] * len(rows), group[c].type) for c in group_cols}
+        return pa.table(keys | found)
 
     return solve
 
@@ -71,22 +56,17 @@ def connected_components(
     """Label every node with the smallest node id of its component and its size.
 
     nodes: group columns + `node` (bigint). links: group columns + `link_a`,
-    `link_b`. Returns group columns + node, component_id, component_size.
+    `link_b`; a link with a null end is ignored. Returns group columns + node,
+    component_id, component_size. A null node is a node of its own.
     """
-    both = nodes.select(
-        *group_cols,
-        "node",
-        F.lit(None).cast("long").alias("link_a"),
-        F.lit(None).cast("long").alias("link_b"),
-    ).unionByName(
-        links.select(*group_cols, F.lit(None).cast("long").alias("node"), "link_a", "link_b")
+    # A node is a link to itself, so that every node is labelled.
+    both = nodes.select(*group_cols, F.col("node").alias("a"), F.col("node").alias("b")).unionByName(
+        links.where("link_a is not null and link_b is not null").select(
+            *group_cols, F.col("link_a").alias("a"), F.col("link_b").alias("b")
+        )
     )
     schema = T.StructType(
         [nodes.schema[c] for c in group_cols]
-        + [
-            T.StructField("node", T.LongType()),
-            T.StructField("component_id", T.LongType()),
-            T.StructField("component_size", T.LongType()),
-        ]
+        + [T.StructField(c, T.LongType()) for c in ("node", "component_id", "component_size")]
     )
-    return both.groupBy(*group_cols).applyInPandas(_solve(group_cols), schema)
+    return both.groupBy(*group_cols).applyInArrow(_solve(group_cols), schema)

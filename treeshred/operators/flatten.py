@@ -32,6 +32,18 @@ def struct_leaves(
     return leaves
 
 
+def scalar_paths(dtype: T.StructType, prefix: str) -> list[str]:
+    """Dotted paths of every scalar leaf under `prefix`, arrays left out."""
+    paths: list[str] = []
+    for field in dtype.fields:
+        path = f"{prefix}.{field.name}"
+        if isinstance(field.dataType, T.StructType):
+            paths.extend(scalar_paths(field.dataType, path))
+        elif not isinstance(field.dataType, (T.ArrayType, T.MapType)):
+            paths.append(path)
+    return paths
+
+
 def flatten_struct(df: DataFrame, struct_column: str, keep: list[str]) -> DataFrame:
     """Columns `keep`, then every scalar leaf of `struct_column` as snake_case.
 

@@ -213,8 +213,9 @@ def prune_schema(schema, paths: list[tuple[str, ...]]):
                 if f.name in node
             ]
             if not fields:
-                # Only the container is needed: keep its first field.
-                fields = [dtype.fields[0]]
+                # Only the container is needed: keep one field, a small one if there is any.
+                small = [f for f in dtype.fields if not isinstance(f.dataType, (T.ArrayType, T.StructType))]
+                fields = [*small, dtype.fields[0]][:1]
             return T.StructType(fields)
         return dtype
 

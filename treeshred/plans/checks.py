@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeshred.functions.geometry import closure_gaps, length_to_area_factor, ring_area
+from treeshred.operators.components import connected_components
 from treeshred.operators.shred import Level, TableSpec, shred
 from treeshred.plans import roof_model as M
 
@@ -218,12 +219,12 @@ def null_sentinel_profile(site_models: DataFrame, tokens=M.NULL_TOKENS) -> DataF
 _SEGMENT_EDGES = Level("plane.polygon.exteriorRing.edges", "edge")
 
 
-def plane_segments(site_models: DataFrame, document: list[str]) -> DataFrame:
-    """Distinct (document key, plane id, undirected segment) of outer-ring edges.
+def planes_on_segments(site_models: DataFrame, document: list[str]) -> DataFrame:
+    """(document key, planes): the sorted ids of planes that meet on one outer-ring segment.
 
     `document` names the columns that identify a document; a segment is the
     ordered pair (least point, greatest point), so direction does not matter.
-    Edges with a null coordinate are left out.
+    Edges with a null coordinate and segments of a single plane are left out.
     """
     spec = TableSpec(
         name="plane_segments",
@@ -241,38 +242,13 @@ def plane_segments(site_models: DataFrame, document: list[str]) -> DataFrame:
     for p in ("__a", "__b"):
         for axis in ("x", "y", "z"):
             complete = complete & F.col(p)[axis].isNotNull()
+    segment = F.struct(F.least("__a", "__b").alias("a"), F.greatest("__a", "__b").alias("b"))
     return (
         rows.filter(complete & F.col("plane_id").isNotNull())
-        .select(
-            *document,
-            "plane_id",
-            F.least("__a", "__b").alias("seg_a"),
-            F.greatest("__a", "__b").alias("seg_b"),
-        )
-        .distinct()
-    )
-
-
-def shared_edges(segments: DataFrame, document: list[str]) -> DataFrame:
-    """(document key, plane_a < plane_b, shared_edges) from `plane_segments` rows.
-
-    A self-join on (document, segment): its groups are the planes meeting on
-    one segment, normally two (the sides of a ridge or hip).
-    """
-    a = segments.alias("a")
-    b = segments.alias("b")
-    cond = [F.col(f"a.{d}").eqNullSafe(F.col(f"b.{d}")) for d in document] + [
-        F.col("a.seg_a") == F.col("b.seg_a"),
-        F.col("a.seg_b") == F.col("b.seg_b"),
-        F.col("a.plane_id") < F.col("b.plane_id"),
-    ]
-    pairs = a.join(b, cond, "inner").select(
-        *[F.col(f"a.{d}").alias(d) for d in document],
-        F.col("a.plane_id").alias("plane_a"),
-        F.col("b.plane_id").alias("plane_b"),
-    )
-    return pairs.groupBy(*document, "plane_a", "plane_b").agg(
-        F.count(F.lit(1)).alias("shared_edges")
+        .groupBy(*document, segment.alias("__segment"))
+        .agg(F.array_sort(F.collect_set("plane_id")).alias("planes"))
+        .filter(F.size("planes") > 1)
+        .select(*document, "planes")
     )
 
 
@@ -282,10 +258,22 @@ def shared_edge_adjacency(site_models: DataFrame) -> DataFrame:
     A document row is told apart from another row of the same roof by a hash
     of its content, so rows read twice collapse and re-surveys stay apart.
     """
-    keyed = site_models.withColumn("__row", F.xxhash64(*site_models.columns))
-    per_row = shared_edges(plane_segments(keyed.withColumnRenamed("id", "roof_id"), ["roof_id", "__row"]), ["roof_id", "__row"])
-    return per_row.groupBy("roof_id", "plane_a", "plane_b").agg(
-        F.max("shared_edges").cast("long").alias("shared_edges")
+    keyed = site_models.withColumn("__row", F.xxhash64(*site_models.columns)).withColumnRenamed("id", "roof_id")
+    planes = F.col("planes")
+    pairs = F.transform(
+        planes,
+        lambda a, i: F.transform(
+            F.slice(planes, i + 2, F.size(planes)),
+            lambda b: F.struct(a.alias("plane_a"), b.alias("plane_b")),
+        ),
+    )
+    return (
+        planes_on_segments(keyed, ["roof_id", "__row"])
+        .select("roof_id", "__row", F.explode(F.flatten(pairs)).alias("p"))
+        .groupBy("roof_id", "__row", "p.plane_a", "p.plane_b")
+        .agg(F.count(F.lit(1)).alias("shared_edges"))
+        .groupBy("roof_id", "plane_a", "plane_b")
+        .agg(F.max("shared_edges").alias("shared_edges"))
     )
 
 
@@ -294,8 +282,6 @@ def roof_face_components(site_models: DataFrame) -> DataFrame:
 
     A document is (id, version, dateCreated); its rows are taken together.
     """
-    from treeshred.operators.components import connected_components
-
     identity = ["roof_id", "version", "date_created"]
     docs = site_models.withColumnRenamed("id", "roof_id").withColumnRenamed(
         "dateCreated", "date_created"
@@ -304,8 +290,11 @@ def roof_face_components(site_models: DataFrame) -> DataFrame:
         tuple((d, f"root.{d}") for d in identity) + (("node", "plane.id"),)
     )
     nodes = shred(docs, node_spec).distinct()
-    links = shared_edges(plane_segments(docs, identity), identity).select(
-        *identity, F.col("plane_a").alias("link_a"), F.col("plane_b").alias("link_b")
+    # Linking every plane on a segment to the first connects them all.
+    links = planes_on_segments(docs, identity).select(
+        *identity,
+        F.col("planes")[0].alias("link_a"),
+        F.explode(F.slice("planes", 2, F.size("planes"))).alias("link_b"),
     )
     labelled = connected_components(nodes, links, identity)
     return labelled.select(

@@ -1,9 +1,8 @@
 """Geometry-based matching and learning over roof documents.
 
-* `near_duplicate_roofs`: documents of different roof ids whose planes have
-  nearly the same shape, grouped by a rounded geometry signature. Groups are
-  reported per document (group key, first roof id, size) rather than as
-  all pairs, so a very common signature never multiplies rows.
+* `near_duplicate_roofs`: roofs whose shape, in common units and within stated
+  tolerances, matches that of a roof with another id. Each roof names one match
+  rather than all, so a very common shape never multiplies rows.
 * `edge_condition_classifier`: a random forest (Spark ML, trained on the
   executors) that predicts an outline edge's condition from the geometry of
   the edge and its plane.
@@ -11,62 +10,101 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treeshred.operators.shred import TableSpec, shred
 from treeshred.plans import roof_model as M
+from treeshred.plans.analytics import all_planes
+
+
+#: Square metres in one unit of area, by its delivered name in lower case.
+SQUARE_METRES = {"foot": 0.09290304, "meter": 1.0, "inch": 0.00064516, "centimeter": 0.0001}
+
+#: Measures are compared in steps of a fifth of their tolerance.
+STEPS = 5
 
 
-def _plane_tokens(site_models: DataFrame) -> DataFrame:
-    spec = TableSpec(
-        name="plane_shape",
-        levels=(M.BUILDINGS, M.PLANES),
-        columns=(
-            ("roof_id", "root.id"),
-            ("doc", "root.__doc"),
-            ("plane_id", "plane.id"),
-            ("area", "plane.area"),
-            ("pitch", "plane.pitchAngle"),
-            ("azimuth", "plane.azimuthAngle"),
-        ),
+def roof_shapes(site_models: DataFrame, area_tolerance: float, pitch_tolerance: float) -> DataFrame:
+    """(roof_id, planes, area, largest, pitch): each document's shape in steps.
+
+    `planes` counts the distinct planes with an area and a pitch; `area` is their total
+    and `largest` the largest, both as logarithms of square metres; `pitch` is the mean
+    weighted by area. Documents without such planes or a known unit have no shape.
+    """
+    unit = F.lower(F.trim(F.col("siteModel.units.area")))
+    square_metres = F.create_map(*[F.lit(x) for item in SQUARE_METRES.items() for x in item])[unit]
+    measured = F.array_distinct(
+        F.transform(all_planes(F.col("siteModel")), lambda p: F.struct(p["id"], p["area"], p["pitchAngle"].alias("pitch")))
     )
-    docs = site_models.withColumn("__doc", F.xxhash64(*site_models.columns))
-    planes = shred(docs, spec)
-    # Shape of one plane, coarse enough that re-measured surveys agree:
-    # area to 5 %, pitch to 2 degrees, azimuth to 10 degrees.
-    token = F.concat_ws(
-        ":",
-        F.round(F.log(F.greatest(F.col("area"), F.lit(1e-9))) / F.log(F.lit(1.05))).cast("long"),
-        F.round(F.col("pitch") / 2).cast("long"),
-        F.round(F.pmod(F.col("azimuth"), F.lit(360.0)) / 10).cast("long") % 36,
+    rows = site_models.select(
+        F.col("id").alias("roof_id"),
+        square_metres.alias("unit"),
+        F.filter(measured, lambda p: (p["area"] > 0) & p["pitch"].isNotNull()).alias("faces"),
+    ).filter((F.size("faces") > 0) & F.col("unit").isNotNull())
+    total = F.aggregate("faces", F.lit(0.0), lambda acc, p: acc + p["area"])
+    weighted = F.aggregate("faces", F.lit(0.0), lambda acc, p: acc + p["area"] * p["pitch"])
+    largest = F.array_max(F.transform("faces", lambda p: p["area"]))
+
+    def steps(value: Column, tolerance: float) -> Column:
+        return F.round(value / tolerance * STEPS).cast("long")
+
+    return rows.select(
+        "roof_id",
+        F.size("faces").alias("planes"),
+        steps(F.log(total * F.col("unit")), math.log1p(area_tolerance)).alias("area"),
+        steps(F.log(largest * F.col("unit")), math.log1p(area_tolerance)).alias("largest"),
+        steps(F.try_divide(weighted, total), pitch_tolerance).alias("pitch"),
     )
-    return planes.select("roof_id", "doc", "plane_id", token.alias("token"))
 
 
-def near_duplicate_roofs(site_models: DataFrame) -> DataFrame:
-    """Documents whose plane-shape signature matches a document of another roof id.
+def near_duplicate_roofs(
+    site_models: DataFrame, area_tolerance: float = 0.02, pitch_tolerance: float = 1.0
+) -> DataFrame:
+    """Roofs whose shape nearly matches that of a roof with another id.
 
-    Columns: roof_id, signature, group_first_roof_id, group_roofs (distinct
-    roof ids sharing the signature), plane_count.
+    Two documents match if they have as many planes and their total area, largest plane
+    and mean pitch differ by no more than the tolerances (a share, and degrees).
+    Returns one row per roof and shape: roof_id, plane_count, total_area_m2, mean_pitch
+    (both to a fifth of the tolerance) and matching_roof_id, one of the roofs it matches.
+
+    Documents of one shape are reduced to a single row before shapes are compared, and
+    shapes only with those in the same or touching cells of a grid over area and pitch.
+    So the work grows with the number of different shapes, not with copies of one.
     """
-    tokens = _plane_tokens(site_models)
-    signatures = tokens.groupBy("roof_id", "doc").agg(
-        F.sha2(F.concat_ws(",", F.array_sort(F.collect_list("token"))), 256).alias("signature"),
-        F.count(F.lit(1)).alias("plane_count"),
+    measures = ["planes", "area", "largest", "pitch"]
+    documents = roof_shapes(site_models, area_tolerance, pitch_tolerance).distinct()
+    shapes = documents.groupBy(*measures).agg(F.min("roof_id").alias("low"), F.max("roof_id").alias("high"))
+    # A cell is wider than the largest difference by one step, for the rounding of both sides.
+    width = STEPS + 1
+    own = shapes.select(*measures, *[F.floor(F.col(m) / width).alias(f"{m}_cell") for m in ("area", "pitch")])
+    beside = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    others = (
+        shapes.select(*[F.col(m).alias(f"other_{m}") for m in measures], "low", "high", F.explode(beside).alias("da"))
+        .select("*", F.explode(beside).alias("dp"))
+        .withColumn("area_cell", F.floor(F.col("other_area") / width) + F.col("da"))
+        .withColumn("pitch_cell", F.floor(F.col("other_pitch") / width) + F.col("dp"))
+        .withColumn("planes", F.col("other_planes"))
+    )
+    close = reduce(
+        lambda a, b: a & b, [F.abs(F.col(m) - F.col(f"other_{m}")) <= STEPS for m in ("area", "largest", "pitch")]
     )
-    groups = (
-        signatures.groupBy("signature")
-        .agg(
-            F.countDistinct("roof_id").alias("group_roofs"),
-            F.min("roof_id").alias("group_first_roof_id"),
-        )
-        .filter(F.col("group_roofs") > 1)
+    matched = (
+        own.join(others, ["planes", "area_cell", "pitch_cell"])
+        .filter(close)
+        .groupBy(*measures)
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        .filter("low < high")
     )
-    return (
-        signatures.join(groups, "signature")
-        .select("roof_id", "signature", "group_first_roof_id", "group_roofs", "plane_count")
-        .distinct()
+    return documents.join(matched, measures).select(
+        "roof_id",
+        F.col("planes").cast("long").alias("plane_count"),
+        F.exp(F.col("area") * math.log1p(area_tolerance) / STEPS).alias("total_area_m2"),
+        (F.col("pitch") * pitch_tolerance / STEPS).alias("mean_pitch"),
+        F.when(F.col("roof_id") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("matching_roof_id"),
     )
 
 

@@ -1,9 +1,7 @@
 """Flat tables shredded from parsed roof documents (`site_models` rows).
 
 Every function takes the nested DataFrame (one row per delivered document,
-under `roof_model.SITE_MODELS`) and returns a lazy flat DataFrame. The SQL
-constants state the same results in DuckDB's dialect over a view named
-`site_models`; the tests compare the two.
+under `roof_model.SITE_MODELS`) and returns a lazy flat DataFrame.
 """
 
 from __future__ import annotations
@@ -21,96 +19,6 @@ def table(site_models: DataFrame, spec: TableSpec) -> DataFrame:
     return shred(site_models, spec, M.NULL_TOKENS)
 
 
-def table_set(site_models: DataFrame) -> dict[str, DataFrame]:
-    """The ingest's eight tables, keyed by output folder name, in write order."""
-    return {name: table(site_models, spec) for name, spec in M.TABLE_SET.items()}
-
-
-def roof(site_models: DataFrame) -> DataFrame:
-    """One row per document row: ids, version, creation text, vectors, units."""
-    return table(site_models, M.ROOF)
-
-
-def mounting_plane(site_models: DataFrame) -> DataFrame:
-    """Distinct mounting planes of all buildings with their measures."""
-    return table(site_models, M.MOUNTING_PLANE)
-
-
-def penetration(site_models: DataFrame) -> DataFrame:
-    """Distinct plane penetrations; ids are local to a document."""
-    return table(site_models, M.PENETRATION_TABLE)
-
-
-def penetration_ring_edge(site_models: DataFrame) -> DataFrame:
-    """Distinct penetration ring edges, null tokens cleaned."""
-    return table(site_models, M.PENETRATION_RING_EDGE)
-
-
-def exterior_ring_edge(site_models: DataFrame) -> DataFrame:
-    """Distinct edges of every plane's outer ring, null tokens cleaned."""
-    return table(site_models, M.EXTERIOR_RING_EDGE)
-
-
-def interior_ring_edge(site_models: DataFrame) -> DataFrame:
-    """Distinct edges of plane holes, null tokens cleaned."""
-    return table(site_models, M.INTERIOR_RING_EDGE)
-
-
-def obstruction(site_models: DataFrame) -> DataFrame:
-    """Distinct site-level obstructions (trees, structures)."""
-    return table(site_models, M.OBSTRUCTION_TABLE)
-
-
-def obstruction_ring_edge(site_models: DataFrame) -> DataFrame:
-    """Distinct site obstruction ring edges; text kept as delivered."""
-    return table(site_models, M.OBSTRUCTION_RING_EDGE)
-
-
-def mounting_plane_keyed(site_models: DataFrame) -> DataFrame:
-    """Mounting planes with the position of their building."""
-    return table(site_models, M.MOUNTING_PLANE_KEYED)
-
-
-def penetration_keyed(site_models: DataFrame) -> DataFrame:
-    """Penetrations with their roof id, so equal rows of two roofs stay apart."""
-    return table(site_models, M.PENETRATION_KEYED)
-
-
-def penetration_ring_edge_keyed(site_models: DataFrame) -> DataFrame:
-    """Penetration ring edges with roof, plane and edge position."""
-    return table(site_models, M.PENETRATION_RING_EDGE_KEYED)
-
-
-def exterior_ring_edge_keyed(site_models: DataFrame) -> DataFrame:
-    """Outer ring edges with roof id and edge position."""
-    return table(site_models, M.EXTERIOR_RING_EDGE_KEYED)
-
-
-def interior_ring_edge_keyed(site_models: DataFrame) -> DataFrame:
-    """Hole edges with roof id, ring and edge positions and winding direction."""
-    return table(site_models, M.INTERIOR_RING_EDGE_KEYED)
-
-
-def obstruction_ring_edge_keyed(site_models: DataFrame) -> DataFrame:
-    """Site obstruction ring edges with roof id and edge position."""
-    return table(site_models, M.OBSTRUCTION_RING_EDGE_KEYED)
-
-
-def building(site_models: DataFrame) -> DataFrame:
-    """Buildings with primary flag, stated total area and element counts."""
-    return table(site_models, M.BUILDING_TABLE)
-
-
-def building_outline_edge(site_models: DataFrame) -> DataFrame:
-    """Edges of each building's footprint outline; text kept as delivered."""
-    return table(site_models, M.BUILDING_OUTLINE_EDGE)
-
-
-def plane_obstruction(site_models: DataFrame) -> DataFrame:
-    """Obstructions recorded on individual mounting planes."""
-    return table(site_models, M.PLANE_OBSTRUCTION)
-
-
 def null_sentinels_exterior_edges(site_models: DataFrame) -> DataFrame:
     """Outer ring edge rows before de-duplication, with null tokens cleaned.
 

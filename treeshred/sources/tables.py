@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,26 +30,28 @@ def read_for_specs(
     name: str,
     full_schema: T.StructType,
     specs: list[TableSpec],
-    extra_paths: list[tuple[str, ...]] = (),
+    fields: Sequence[str] = (),
 ) -> DataFrame:
-    """Read a nested table with only the fields that `specs` (and extras) reach.
+    """Read a nested table with only the fields that `specs` and the dotted paths `fields` reach.
+
+    A path ending in `.*` asks for an array without any particular element field.
 
     Spark's Parquet reader clips nested structs to the requested schema, so a
     table of plane edges never decodes obstructions or penetrations.
     """
-    paths = [p for spec in specs for p in required_paths(spec)] + list(extra_paths)
+    paths = [p for spec in specs for p in required_paths(spec)] + [tuple(f.split(".")) for f in fields]
     return read_table(spark, tables_dir, name, prune_schema(full_schema, paths))
 
 
+#: Session setting: the number of tasks that rows are dealt to after a scan.
+SCAN_PARTITIONS = "spark.treeshred.scanPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan gives fewer partitions than that.
+    """`df` dealt anew to as many tasks as the session setting SCAN_PARTITIONS names.
 
-    A table stored as one large row group is read by a single task; the per-row
-    work after it (JSON validation, repairs, explodes) would then run serially.
-    Large inputs already have more partitions than cores and are left as they
-    are, so this never adds a shuffle at scale.
+    Unset, the scan's own partitions are kept and nothing is shuffled. Set it for
+    tables stored as a few large row groups, each of which a single task reads.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
