@@ -22,6 +22,7 @@ from treeshred.plans import checks as C
 from treeshred.plans import roof_model as M
 from treeshred.plans import roof_tables as R
 from treeshred.plans import staging as S
+from treeshred.plans import surveys as V
 from treeshred.sources.tables import read_for_specs, read_table, spread
 
 
@@ -324,6 +325,28 @@ def roof_face_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def roof_survey_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.roof_survey_history(site_models(spark, tables_dir, [M.MOUNTING_PLANE], DELIVERY))
+
+
+def roof_edge_takeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rings = [
+        f"{_PLANE}.polygon.{ring}.edges.{field}"
+        for ring in ("exteriorRing", "interiorRings")
+        for field in ("startPoint", "endPoint", "edgeCondition")
+    ]
+    return V.roof_edge_takeoff(
+        site_models(spark, tables_dir, fields=[*DELIVERY, "siteModel.units.length", *rings])
+    )
+
+
+def plane_horizon_obstruction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    seen = [f"siteModel.obstructions.{f}" for f in ("id", "center", "ring.edges.startPoint")]
+    return V.plane_horizon_obstruction(
+        site_models(spark, tables_dir, fields=["id", f"{_PLANE}.id", f"{_PLANE}.centroid", *seen])
+    )
+
+
 # --------------------------------------------------------------------------
 # Whole ingest, sinks and reports over staged documents
 # --------------------------------------------------------------------------
