@@ -27,6 +27,33 @@ def test_license_detections(spark):
     assert [found[i].n_words_ for i in (4, 5, 7)] == [0, 0, 3]
 
 
+def test_licenses_are_found_with_and_without_prefilters(spark, monkeypatch):
+    # Made-up statements.
+    texts = {
+        "Released under the MIT.": ["mit"],
+        "distributed under the GPL 3": ["gpl-3"],
+        "AGPL license": ["agpl"],
+        "the Common Development and Distribution License": ["cddl"],
+        "Internet Systems Consortium license": ["isc"],
+        "Creative Commons Zero licence": ["cc0"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["mit", "apache-2.0"],
+        "SPDX-License-Identifier: Own-1": ["spdx"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software": ["mit"],
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": ["bsd"],
+        "It was released by the general public.": [],
+    }
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+
+    def labels():
+        return {r.text: [d.label for d in r.licenses] for r in licenses.scan_licenses(docs).collect()}
+
+    assert labels() == texts
+    monkeypatch.setattr(licenses, "gate", lambda: "")
+    monkeypatch.setattr(licenses, "keywords", lambda names: ("",))
+    assert labels() == texts
+
+
 def test_quality_figures_and_line_rules(spark):
     assert quality.text_figures("a b c a b c\n\na b c\n\n x\n x") == {
         "n_words": 11, "word_chars": 11, "n_symbols": 0, "n_dup_lines": 1, "n_repeat_words": 9,

@@ -1,7 +1,7 @@
 """Find licence statements in texts with ordered signature rules.
 
-Every rule is a regular expression over words. A keyword lets most texts and rules be
-skipped. Where detections overlap, one that lies inside another of at least its
+Every rule is a regular expression over words. Words that a match must have, taken from
+the rules themselves, let most texts and rules be skipped. Where detections overlap, one that lies inside another of at least its
 priority is dropped. Everything happens within the row, so nothing is shuffled.
 """
 
@@ -19,105 +19,151 @@ from treeshred.llm.common import ascii_lower, bound, documents, unused
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _CASED_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-#: Only texts with one of these are searched; every rule needs one.
-GATE = r"(?i)licen[cs]|public[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+domain"
-
 #: Phrases that always count, with the label each gives.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Label, keyword, names, versions. Names are patterns over words in lower case.
+#: Label, names, versions. Names are patterns over words in lower case.
 FAMILIES = [
-    ("afl", "academic", "academic free", "1 1|1 2|2 0|2 1|3 0"),
-    ("agpl", "affero", "(gnu )?affero general public|agpl", "1 0|3 0|3"),
-    ("apache", "apache", "apache( software)?", "1 0|1 1|2 0|2"),
-    ("apsl", "apple", "apple public source", "1 0|1 1|1 2|2 0"),
-    ("artistic", "artistic", "(perl )?artistic", "1 0|2 0"),
-    ("beerware", "beer", "beerware|beer ware", ""),
-    ("bsd", "bsd", "(original |modified |new )?bsd", ""),
-    ("bsd-2-clause", "bsd", "bsd 2 clause|2 clause bsd|simplified bsd", ""),
-    ("bsd-3-clause", "bsd", "bsd 3 clause|3 clause bsd", ""),
-    ("bsl", "boost", "boost software", "1 0"),
-    ("busl", "business", "business source", "1 0|1 1"),
-    ("cc-by", "by", "(cc|creative commons) by|creative commons attribution", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc", "nc", "(cc|creative commons) by nc", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc-nd", "nd", "(cc|creative commons) by nc nd", "2 0|2 5|3 0|4 0"),
-    ("cc-by-nc-sa", "sa", "(cc|creative commons) by nc sa", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nd", "nd", "(cc|creative commons) by nd", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-sa", "sa", "(cc|creative commons) by sa|creative commons attribution (sharealike|share alike)", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc0", "cc0", "cc0|creative commons zero", "1 0"),
-    ("cddl", "cddl", "common development and distribution|cddl", "1 0|1 1"),
-    ("cecill", "cecill", "cecill", "1 0|1 1|2 0|2 1"),
-    ("cpl", "common", "common public", "1 0"),
-    ("ecl", "educational", "educational community", "1 0|2 0"),
-    ("epl", "eclipse", "eclipse public", "1 0|2 0"),
-    ("eupl", "union", "european union public", "1 0|1 1|1 2"),
-    ("gfdl", "documentation", "gnu free documentation", "1 1|1 2|1 3"),
-    ("gpl", "gpl", "gpl", "1 0|2 0|3 0|1|2|3"),
-    ("gpl", "general", "gnu general public", "1 0|2 0|3 0|1|2|3"),
-    ("hpnd", "historical", "historical permission notice and disclaimer", ""),
-    ("ipl", "ibm", "ibm public", "1 0"),
-    ("isc", "isc", "isc|internet systems consortium", ""),
-    ("lgpl", "lgpl", "lgpl", "2 0|2 1|3 0|2|3"),
-    ("lgpl", "general", "(gnu )?(lesser|library) general public", "2 0|2 1|3 0|2|3"),
-    ("lppl", "latex", "latex project public", "1 0|1 1|1 2|1 3"),
-    ("mit", "mit", "(the )?mit|mit x11|x11 mit", ""),
-    ("mpl", "mozilla", "mozilla public", "1 0|1 1|2 0"),
-    ("ms-pl", "microsoft", "microsoft public", ""),
-    ("ms-rl", "microsoft", "microsoft reciprocal", ""),
-    ("mulan", "mulan", "mulan (permissive software|psl)", "1 0|2 0|1|2"),
-    ("ncsa", "ncsa", "university of illinois ncsa( open source)?|ncsa", ""),
-    ("odbl", "database", "open database|open data commons open database", "1 0"),
-    ("ofl", "font", "(sil )?open font", "1 0|1 1"),
-    ("openssl", "openssl", "openssl", ""),
-    ("osl", "open", "open software", "1 0|1 1|2 0|2 1|3 0"),
-    ("php", "php", "php", "3 0|3 01"),
-    ("postgresql", "postgresql", "postgresql", ""),
-    ("psf", "python", "python software foundation", "2 0|2"),
-    ("qpl", "public", "q public", "1 0"),
-    ("unlicense", "unlicense", "the unlicense", ""),
-    ("upl", "permissive", "universal permissive", "1 0"),
-    ("wtfpl", "wtfpl", "wtfpl", "1|2"),
-    ("zlib", "zlib", "zlib( libpng)?", ""),
-    ("zpl", "zope", "zope public", "1 1|2 0|2 1"),
+    ("afl", "academic free", "1 1|1 2|2 0|2 1|3 0"),
+    ("agpl", "(gnu )?affero general public|agpl", "1 0|3 0|3"),
+    ("apache", "apache( software)?", "1 0|1 1|2 0|2"),
+    ("apsl", "apple public source", "1 0|1 1|1 2|2 0"),
+    ("artistic", "(perl )?artistic", "1 0|2 0"),
+    ("beerware", "beerware|beer ware", ""),
+    ("bsd", "(original |modified |new )?bsd", ""),
+    ("bsd-2-clause", "bsd 2 clause|2 clause bsd|simplified bsd", ""),
+    ("bsd-3-clause", "bsd 3 clause|3 clause bsd", ""),
+    ("bsl", "boost software", "1 0"),
+    ("busl", "business source", "1 0|1 1"),
+    ("cc-by", "(cc|creative commons) by|creative commons attribution", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc", "(cc|creative commons) by nc", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc-nd", "(cc|creative commons) by nc nd", "2 0|2 5|3 0|4 0"),
+    ("cc-by-nc-sa", "(cc|creative commons) by nc sa", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nd", "(cc|creative commons) by nd", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-sa", "(cc|creative commons) by sa|creative commons attribution (sharealike|share alike)", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc0", "cc0|creative commons zero", "1 0"),
+    ("cddl", "common development and distribution|cddl", "1 0|1 1"),
+    ("cecill", "cecill", "1 0|1 1|2 0|2 1"),
+    ("cpl", "common public", "1 0"),
+    ("ecl", "educational community", "1 0|2 0"),
+    ("epl", "eclipse public", "1 0|2 0"),
+    ("eupl", "european union public", "1 0|1 1|1 2"),
+    ("gfdl", "gnu free documentation", "1 1|1 2|1 3"),
+    ("gpl", "gpl", "1 0|2 0|3 0|1|2|3"),
+    ("gpl", "gnu general public", "1 0|2 0|3 0|1|2|3"),
+    ("hpnd", "historical permission notice and disclaimer", ""),
+    ("ipl", "ibm public", "1 0"),
+    ("isc", "isc|internet systems consortium", ""),
+    ("lgpl", "lgpl", "2 0|2 1|3 0|2|3"),
+    ("lgpl", "(gnu )?(lesser|library) general public", "2 0|2 1|3 0|2|3"),
+    ("lppl", "latex project public", "1 0|1 1|1 2|1 3"),
+    ("mit", "(the )?mit|mit x11|x11 mit", ""),
+    ("mpl", "mozilla public", "1 0|1 1|2 0"),
+    ("ms-pl", "microsoft public", ""),
+    ("ms-rl", "microsoft reciprocal", ""),
+    ("mulan", "mulan (permissive software|psl)", "1 0|2 0|1|2"),
+    ("ncsa", "university of illinois ncsa( open source)?|ncsa", ""),
+    ("odbl", "open database|open data commons open database", "1 0"),
+    ("ofl", "(sil )?open font", "1 0|1 1"),
+    ("openssl", "openssl", ""),
+    ("osl", "open software", "1 0|1 1|2 0|2 1|3 0"),
+    ("php", "php", "3 0|3 01"),
+    ("postgresql", "postgresql", ""),
+    ("psf", "python software foundation", "2 0|2"),
+    ("qpl", "q public", "1 0"),
+    ("unlicense", "the unlicense", ""),
+    ("upl", "universal permissive", "1 0"),
+    ("wtfpl", "wtfpl", "1|2"),
+    ("zlib", "zlib( libpng)?", ""),
+    ("zpl", "zope public", "1 1|2 0|2 1"),
+]
+
+#: Label and a sentence of the licence's own text.
+BODIES = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("isc", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsl", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
 ]
 
-_GRANT = "(licen[cs]ed|released|distributed|provided|available|published) (under|according to)( the)?( terms of)?( the)?"
+_GRANTED = "(licen[cs]ed|released|distributed|provided|available|published) (under|according to)"
+_GRANT = f"{_GRANTED}( the)?( terms of)?( the)?"
 _NOTICE = "licen[cs]e"
+_SPDX = "spdx licen[cs]e identifier"
+#: In a pattern: only where an SPDX identifier began shortly before.
+_IN_SPDX = "IN_SPDX"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """One signature. Of overlapping detections the lower `priority` number wins."""
+    """One signature. Of overlapping detections the lower `priority` number wins.
+
+    `anchor` is a part that every match has, and each match has one of the `keywords`.
+    """
 
     priority: int
     label: str
-    keyword: str
+    anchor: str
+    keywords: tuple[str, ...]
     pattern: str
     score: float
 
 
+def keywords(names: str) -> tuple[str, ...]:
+    """For each alternative of `names`, the longest word that it cannot do without."""
+    found = []
+    for name in re.split(r"\|(?![^()]*\))", names):
+        words = re.sub(r"\([^()]*\)\??", " ", name).split()
+        found.append(max(reversed(words), key=len))
+    return tuple(dict.fromkeys(found))
+
+
 def rules() -> list[Rule]:
-    """The rules of all families: a versioned or plain name, in a grant or as a notice."""
+    """All rules: names in a grant, as a notice or as an SPDX identifier, and licence texts."""
     found = []
-    for label, keyword, names, versions in FAMILIES:
-        name = f"({names})"
+    for label, names, versions in FAMILIES:
+        name, own = f"({names})", keywords(names)
+        identifier = label.replace("-", " ")
         for version in filter(None, versions.split("|")):
             full = f"{label}-{version.replace(' ', '.')}"
             stated = f"{name}( {_NOTICE})?( version| v)? {version}"
-            found.append(Rule(1, full, keyword, f"{_GRANT} {stated}( {_NOTICE})?", 1.0))
-            found.append(Rule(2, full, keyword, f"{stated} {_NOTICE}|{name} {_NOTICE}( version| v)? {version}", 0.9))
-        found.append(Rule(3, label, keyword, f"{_GRANT} {name}( {_NOTICE})?", 0.8))
-        found.append(Rule(4, label, keyword, f"{name} {_NOTICE}", 0.6))
-    found.append(Rule(3, "public-domain", "domain", "(released|dedicated|placed|donated) (in|into|to) the public domain", 0.8))
-    found.append(Rule(2, "spdx", "spdx", "spdx licen[cs]e identifier", 0.9))
+            found.append(Rule(1, full, _GRANTED, own, f"{_GRANT} {stated}( {_NOTICE})?", 1.0))
+            found.append(Rule(2, full, _NOTICE, own, f"{stated} {_NOTICE}|{name} {_NOTICE}( version| v)? {version}", 0.9))
+            found += _spdx_rules(1, full, f"{identifier} {version}( only| or later)?")
+        found.append(Rule(3, label, _GRANTED, own, f"{_GRANT} {name}( {_NOTICE})?", 0.8))
+        found.append(Rule(4, label, _NOTICE, own, f"{name} {_NOTICE}", 0.6))
+        found += _spdx_rules(2, label, identifier)
+    for label, sentence in BODIES:
+        found.append(Rule(2, label, " ".join(sentence.split()[:4]), keywords(sentence), sentence, 0.9))
+    public = "(released|dedicated|placed|donated) (in|into|to) the public domain"
+    found.append(Rule(3, "public-domain", "public domain", keywords(public), public, 0.8))
+    found.append(Rule(2, "spdx", _SPDX, ("spdx",), _SPDX, 0.9))
     return found
 
 
+def _spdx_rules(priority: int, label: str, identifier: str) -> list[Rule]:
+    """The first licence of an SPDX expression, and one that follows others."""
+    return [
+        Rule(priority, label, _SPDX, ("spdx",), f"{_SPDX} {identifier}", 1.0),
+        Rule(priority, label, _SPDX, ("spdx",), f"(or|and) {_IN_SPDX}{identifier}", 1.0),
+    ]
+
+
+def gate() -> str:
+    """A pattern for texts as they are; without a match no rule and no phrase has one."""
+    anchors = dict.fromkeys([*(rule.anchor for rule in rules()), *PHRASES])
+    return "(?i)" + "|".join(anchor.replace(" ", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+") for anchor in anchors)
+
+
 def word_regex(pattern: str) -> str:
     """`pattern` for a text whose words carry their position: "0:the 1:mit 2:license"."""
     # A character class such as [cs] belongs to the word around it.
-    numbered = re.sub(r"(?<![\w\]])[a-z0-9](?:[a-z0-9]|\[[a-z]+\])*", lambda word: f"[0-9]+:{word[0]}", pattern)
-    return f"(?<![^ ])(?:{numbered})(?![^ ])"
+    numbered = re.sub(r"(?:(?<![\w\]])|(?<=IN_SPDX))[a-z0-9](?:[a-z0-9]|\[[a-z]+\])*", lambda word: f"[0-9]+:{word[0]}", pattern)
+    before = r"(?<=:identifier [0-9a-z: ]{1,200})"
+    return f"(?<![^ ])(?:{numbered.replace(_IN_SPDX, before)})(?![^ ])"
 
 
 def _numbered(text: Column) -> Column:
@@ -132,7 +178,7 @@ def _span(found: Column) -> tuple[Column, Column]:
 
 
 def _detections(text: Column, table: Column) -> Column:
-    """All matches of the rules whose keyword `text` has, sorted by start, longest first."""
+    """All matches of the rules of which `text` has a keyword, sorted by start, longest first."""
 
     def of_rule(rule: Column) -> Column:
         def detection(found: Column) -> Column:
@@ -143,7 +189,7 @@ def _detections(text: Column, table: Column) -> Column:
 
         return F.transform(F.regexp_extract_all(text, rule["pattern"], F.lit(0)), detection)
 
-    wanted = F.filter(table, lambda rule: F.contains(text, rule["keyword"]))
+    wanted = F.filter(table, lambda rule: F.exists(rule["keywords"], lambda word: F.contains(text, word)))
     return F.array_sort(F.flatten(F.transform(wanted, of_rule)))
 
 
@@ -195,7 +241,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                 F.lit(r.priority).alias("priority"),
                 F.lit(r.label).alias("label"),
                 F.lit(r.score).alias("score"),
-                F.lit(f":{r.keyword}").alias("keyword"),
+                F.array(*[F.lit(f":{word}") for word in r.keywords]).alias("keywords"),
                 F.lit(word_regex(r.pattern)).alias("pattern"),
             )
             for r in rules()
@@ -212,7 +258,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         return F.struct(_phrase_places(text).alias("phrases"), spans.alias("licenses"))
 
     searched = docs.withColumn(n_words, F.coalesce(F.regexp_count("text", F.lit(_CASED_WORD)), F.lit(0)).cast("long")).withColumn(
-        scan, F.when(F.col("text").rlike(GATE), bound(_numbered(F.col("text")), results))
+        scan, F.when(F.col("text").rlike(gate()), bound(_numbered(F.col("text")), results))
     )
     return searched.select(
         *[F.col(f"`{c}`") for c in docs.columns],
