@@ -85,6 +85,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_groups(texts, 3, 85)
 
 
+def test_original_of_thousands_of_copies(spark):
+    """Made-up copies that are each close to their original, but hardly any to each other."""
+    random.seed(7)
+    base = [f"w{i}" for i in range(200)]
+    texts = [(5000, " ".join(base))]
+    for i in range(3000):
+        copy = list(base)
+        for at in random.sample(range(2, 198, 4), 5):
+            copy[at] = f"new{i}-{at}"
+        texts.append((i, " ".join(copy)))
+    sets = {i: set(zip(w := text.split(), w[1:], w[2:], strict=False)) for i, text in texts}
+    expected = {i: 0 for i, own in sets.items() if 100 * len(own & sets[5000]) >= 85 * len(own | sets[5000])}
+    assert len(expected) == 3001
+    found = near_dedup.near_duplicates(table(spark, texts), width=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001)], "a long, b long").repartition(8)
     found = {r.doc_id: r.component_id for r in near_dedup.components(edges).collect()}

@@ -1,13 +1,15 @@
 """Group near-duplicate documents with an LSH forest and keep one of each group.
 
 Documents with the same set of word shingles are one node. Each node has a MinHash label
-in every tree of the forest. In the sorted order of a tree the neighbours of a node are
-those that share the longest prefix with it, so the depth compared adapts to how crowded
-a region is. Neighbours are candidates; a link needs the full shingle sets to agree.
+in every tree of the forest. Nodes whose labels start alike in a tree are a run. A node's
+neighbour in sorted order and the most central node of its run are compared first, which
+joins most of a group. Then all pairs of a run that are still in different groups follow.
+A link needs the full shingle sets to agree.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,10 +23,12 @@ from treeshred.llm.common import documents, unused, written
 
 #: Sorted orders, and the 32-bit MinHash values that make a label in each.
 TREES, DEPTH = 16, 8
-#: Neighbours must share this many values of their labels.
+#: Nodes of a run share this many values of their labels.
 MIN_DEPTH = 3
-#: Each node is compared with so many before it in each order.
-NEIGHBOURS = 4
+#: Runs from this size on have a central node that all others are compared with first.
+CROWD = 8
+#: Rows of a run that one step compares with each other; larger runs are split into blocks.
+BLOCK = 2048
 #: MinHash values of which a sketch keeps four bits, and the sketch similarity that
 #: candidates may lack: over four standard deviations at a similarity of 0.85.
 SKETCHED, SLACK = 64, 0.2
@@ -92,46 +96,134 @@ def _bytes(column: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
 
 
-def candidates(nodes: DataFrame, similarity: float) -> DataFrame:
-    """(a, b, near): pairs a < b of neighbours whose sketches do not rule a link out.
+def _alike(one: np.ndarray, other: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether sketches leave room for a link; pairs them row by row, or one row with all."""
+    differ = one ^ other
+    equal = ((differ & 15) == 0).sum(axis=1) + ((differ & 240) == 0).sum(axis=1)
+    # Four-bit values agree by chance one time in 16.
+    return equal >= SKETCHED * (similarity - SLACK + (1 - similarity + SLACK) / 16)
 
-    `near` marks pairs next to each other in one of the first orders. They alone connect
-    most of a group.
-    """
+
+def _places(nodes: DataFrame) -> DataFrame:
+    """(doc_id, run, label): hashes of the start of a node's label in each tree, and of all of it."""
     tree = F.posexplode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> substring(labels, {4 * DEPTH} * t + 1, {4 * DEPTH}))"))
+    return nodes.select("doc_id", tree.alias("tree", "label")).select(
+        "doc_id", F.xxhash64("tree", F.substring("label", 1, 4 * MIN_DEPTH)).alias("run"), F.xxhash64("tree", "label").alias("label")
+    )
+
+
+def adjacent_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): nodes next to each other in the sorted order of one of the first two trees."""
+    tree = F.posexplode(F.expr(f"transform(sequence(0, 1), t -> substring(labels, {4 * DEPTH} * t + 1, {4 * DEPTH}))"))
     ordered = (
         nodes.select("doc_id", "sketch", tree.alias("tree", "label"))
         .repartitionByRange("tree", "label", "sketch")
         .sortWithinPartitions("tree", "label", "sketch", "doc_id")
     )
-    # Four-bit values agree by chance one time in 16.
-    agreeing = SKETCHED * (similarity - SLACK + (1 - similarity + SLACK) / 16)
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = None
+    def adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
+            if not batch.num_rows:
+                continue
             own = [
                 batch.column(0).to_numpy(),
                 batch.column(2).to_numpy(),
                 _bytes(batch.column(3), 4 * DEPTH)[:, : 4 * MIN_DEPTH],
                 _bytes(batch.column(1), SKETCHED // 2),
             ]
-            ids, trees, prefixes, sketches = own if tail is None else [np.concatenate(x) for x in zip(tail, own, strict=True)]
-            fresh = len(ids) - batch.num_rows
-            tail = [x[-NEIGHBOURS:] for x in (ids, trees, prefixes, sketches)]
-            for back in range(1, NEIGHBOURS + 1):
-                right = np.arange(max(back, fresh), len(ids))
-                left = right - back
-                right_left = (trees[left] == trees[right]) & (prefixes[left] == prefixes[right]).all(axis=1)
-                left, right = left[right_left], right[right_left]
-                differ = sketches[left] ^ sketches[right]
-                equal = ((differ & 15) == 0).sum(axis=1) + ((differ & 240) == 0).sum(axis=1)
-                left, right = left[equal >= agreeing], right[equal >= agreeing]
-                pair = np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])
-                yield pa.RecordBatch.from_pydict({"a": pair[0], "b": pair[1], "near": (trees[left] < 2) & (back == 1)})
-
-    pairs = ordered.mapInArrow(neighbours, "a long, b long, near boolean")
-    return pairs.groupBy("a", "b").agg(F.max("near").alias("near"))
+            ids, trees, prefixes, sketches = own if last is None else [np.concatenate(x) for x in zip(last, own, strict=True)]
+            last = [x[-1:] for x in own]
+            near = (trees[1:] == trees[:-1]) & (prefixes[1:] == prefixes[:-1]).all(axis=1) & _alike(sketches[1:], sketches[:-1], similarity)
+            left, right = ids[:-1][near], ids[1:][near]
+            yield pa.RecordBatch.from_pydict({"a": np.minimum(left, right), "b": np.maximum(left, right)})
+
+    return ordered.mapInArrow(adjacent, "a long, b long")
+
+
+def central_pairs(places: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): the members of each crowded run with its most central one.
+
+    The more nodes share a node's whole labels, the more are similar to it. The original
+    of many copies has the highest count, even if no two copies are alike.
+    """
+    crowded = places.groupBy("run").count().where(F.col("count") >= CROWD).select("run")
+    members = written(places.join(crowded, "run", "left_semi"), "near-crowds")
+    shared = members.groupBy("label").count()
+    weights = members.join(shared, "label").groupBy("doc_id").agg(F.sum("count").alias("weight"))
+    centres = members.join(weights, "doc_id").groupBy("run").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("centre"))
+    pairs = members.join(centres, "run").where("doc_id <> centre").select("doc_id", "centre").distinct()
+    sketches = nodes.select("doc_id", "sketch")
+    sketched = pairs.join(sketches, "doc_id").join(sketches.toDF("centre", "other"), "centre").select("doc_id", "centre", "sketch", "other")
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (_bytes(batch.column(i), SKETCHED // 2) for i in (2, 3))
+            yield batch.select(["doc_id", "centre"]).filter(pa.array(_alike(one, other, similarity)))
+
+    found = sketched.mapInArrow(alike, "doc_id long, centre long")
+    return found.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
+
+
+def crossing_pairs(places: DataFrame, nodes: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): all pairs of a run in different `groups` whose sketches do not rule a link out.
+
+    Every two blocks of a run meet in one cell, so a large run is spread over many tasks.
+    """
+    grouped = places.select("doc_id", "run").join(groups, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id"))
+    mixed = (
+        grouped.groupBy("run")
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
+        .where("low < high")
+        .select("run", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    )
+    cells = (
+        grouped.join(mixed, "run")
+        .join(nodes.select("doc_id", "sketch"), "doc_id")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("run", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "group", "sketch")
+        .repartition("run", "low", "high")
+        .sortWithinPartitions("run", "low", "high")
+    )
+
+    def of_cell(blocks: np.ndarray, ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray) -> Iterator[tuple]:
+        _, group, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+        order = np.lexsort((group, sizes[group]))  # the largest group last: its rows need no turn of their own
+        ids, blocks, group, sketches = ids[order], blocks[order], group[order], sketches[order]
+        changes = np.r_[np.flatnonzero(group[1:] != group[:-1]) + 1, len(ids)]
+        ends = changes[np.searchsorted(changes, np.arange(len(ids)), side="right")]  # of the group that a row is in
+        within = blocks.min() == blocks.max()
+        for i in range(len(ids) - sizes.max()):
+            rest = slice(ends[i], None)
+            near = _alike(sketches[i], sketches[rest], similarity)
+            if not within:
+                near &= blocks[rest] != blocks[i]
+            if near.any():
+                other = ids[rest][near]
+                yield np.minimum(ids[i], other), np.maximum(ids[i], other)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                if not batch.num_rows:
+                    continue
+                own = [batch.column(i).to_numpy() for i in range(6)] + [_bytes(batch.column(6), SKETCHED // 2)]
+                held = own if held is None else [np.concatenate(x) for x in zip(held, own, strict=True)]
+            if held is None:
+                return
+            run, low, high = held[:3]
+            starts = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])])
+            bounds = [*starts.tolist(), len(run)] if batch is None else starts.tolist()  # the last cell may go on
+            for start, end in itertools.pairwise(bounds):
+                # Of two different blocks one may be empty; the other is compared in a cell of its own.
+                if low[start] == high[start] or held[3][start:end].min() < held[3][start:end].max():
+                    for a, b in of_cell(*[x[start:end] for x in held[3:]]):
+                        yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+            held = [x[bounds[-1] :] for x in held]
+
+    return cells.mapInArrow(compared, "a long, b long").distinct()
 
 
 @lru_cache(maxsize=512)
@@ -216,23 +308,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nodes = usable.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("labels").alias("labels"), F.first("sketch").alias("sketch")
     )
-    pairs = written(candidates(nodes.drop("digest"), percent / 100), "near-pairs")
-    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-wanted")
-    if wanted.count() <= BROADCAST_IDS:  # else both sides are shuffled
-        wanted = F.broadcast(wanted)
-    texts = written(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
-
-    first = written(links(pairs.where("near"), texts, width, percent), "near-links")
-    found = components(first)
-    # Pairs within a group so far can add nothing; all others are compared in full too.
-    group = found.toDF("node", "group")
-    rest = (
-        pairs.where("not near")
-        .join(group.toDF("a", "group_a"), "a", "left")
-        .join(group.toDF("b", "group_b"), "b", "left")
-        .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-    )
-    more = links(rest, texts, width, percent)
+    nodes = written(nodes, "near-nodes")
+    places = written(_places(nodes), "near-places")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-wanted")
+        if wanted.count() <= BROADCAST_IDS:  # else both sides are shuffled
+            wanted = F.broadcast(wanted)
+        texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        return links(pairs, written(texts, "near-texts"), width, percent)
+
+    similarity = percent / 100
+    first = adjacent_pairs(nodes, similarity).union(central_pairs(places, nodes, similarity)).distinct()
+    found = components(linked(written(first, "near-pairs")))
+    # Pairs within a group so far can add nothing; all others of a run are compared too.
+    more = linked(written(crossing_pairs(places, nodes, found, similarity), "near-pairs"))
     found = components(more.union(found.select(F.col("component_id").alias("a"), F.col("doc_id").alias("b"))))
 
     groups = (
