@@ -54,6 +54,17 @@ def test_pieces_decode_to_the_text(spark, dropout):
             assert (r.piece_ids == model.encode(r.text)) or dropout
 
 
+def test_each_occurrence_of_a_word_is_drawn_anew():
+    own = pieces.Codec(path("piece_bpe_32k.model"), 1, 0.2)
+    text = " ".join(["international"] * 500)
+    first, second = own.encode([text, text])
+    assert first.tolist() != second.tolist() and own.decode(first) == own.decode(second) == text
+    words = "".join("/" * own.vocabulary.content[i].startswith(b" ") + f"{i}," for i in first).split("/")
+    assert len(set(words)) > 5
+    again = pieces.Codec(path("piece_bpe_32k.model"), 1, 0.2).encode([text])[0]
+    assert again.tolist() == first.tolist()
+
+
 def test_short_words_follow_the_agenda():
     own = pieces.Vocabulary(path("piece_bpe_32k.model"))
     random.seed(1)

@@ -1,15 +1,17 @@
 """Encode texts with a SentencePiece BPE model under seeded merge dropout, and decode them.
 
 Encoding merges neighbouring symbols, best merge first, from an agenda. With dropout a
-candidate is skipped if a hash of seed, word and place says so. A word thus gets several
-segmentations, the same ones in every run, and all of them decode to the same text.
+candidate is skipped if a hash of seed, text, word position and place says so. Every
+occurrence of a word is thus drawn anew, and all segmentations decode to the same text.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import zlib
+from collections import Counter
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -28,9 +30,7 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _SPANS_PART = re.compile(f"\n|[{_LETTERS}][.,;:!?]")
 _PART = re.compile(f"\n|{SPACE}*[{_LETTERS}]+(?=[.,;:!?\n])|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 
-#: Segmentations of one word that dropout chooses from.
-VARIANTS = 2
-#: Words whose segmentation a worker remembers, for each variant.
+#: Words whose segmentation without dropout a worker remembers.
 _REMEMBERED = 150_000
 #: Words up to this length are segmented side by side, longer ones one at a time.
 _SHORT = 40
@@ -81,16 +81,27 @@ class Vocabulary:
         return [self.byte_ids[byte] for byte in text.replace(_SIGN, SPACE).encode("utf-8", "surrogatepass")]
 
 
+def _place(start, middle, end):
+    return start * 0x9E3779B1 + middle * 0x85EBCA77 + end * 0xC2B2AE3D & 0xFFFFFFFF
+
+
 def _draw(key, start, middle, end):
     """A 32-bit hash of one candidate merge, or of each in arrays of 64-bit integers."""
-    x = (key + start * 0x9E3779B1 + middle * 0x85EBCA77 + end * 0xC2B2AE3D) & 0xFFFFFFFF
+    return _mixed(key + _place(start, middle, end))
+
+
+def _mixed(x):
+    x = x & 0xFFFFFFFF
     x = ((x ^ x >> 15) * 0x2C1B3C6D) & 0xFFFFFFFF
     x = ((x ^ x >> 12) * 0x297A2D39) & 0xFFFFFFFF
     return x ^ x >> 15
 
 
-def segment(word: str, vocabulary: Vocabulary, key: int, dropout: float) -> list[int]:
-    """The ids of one word. Each candidate merge is skipped with probability `dropout`."""
+def segment(word: str, vocabulary: Vocabulary, key: int, dropout: float, merged: list | None = None) -> list[int]:
+    """The ids of one word. Each candidate merge is skipped with probability `dropout`.
+
+    The merges made are added to `merged` as start, middle and end.
+    """
     ranks, size, below = vocabulary.ranks, len(word), int(dropout * 2**32)
     end_of = list(range(1, size + 1))  # of the symbol that starts here; 0 inside a symbol
     start_of = list(range(-1, size))  # of the symbol that ends here
@@ -101,6 +112,8 @@ def segment(word: str, vocabulary: Vocabulary, key: int, dropout: float) -> list
         if end_of[start] != middle or end_of[middle] != end or (below and _draw(key, start, middle, end) < below):
             continue
         end_of[start], end_of[middle], start_of[end] = end, 0, start
+        if merged is not None:
+            merged.append((start, middle, end))
         if end < size and (rank := ranks.get(word[start : end_of[end]])) is not None:
             heappush(agenda, (rank, start, end, end_of[end]))
         if start and (rank := ranks.get(word[start_of[start] : end])) is not None:
@@ -168,50 +181,63 @@ class Codec:
 
     def __init__(self, model_file: str, seed: int, dropout: float):
         self.vocabulary, self.seed, self.dropout = Vocabulary(model_file), seed, dropout
-        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
-
-    def _learn(self, variant: int, words: set[str]) -> set[str]:
-        """Segment the `words` that this variant does not know yet, and return those."""
-        known = self.known[variant]
-        fresh = words.difference(known)
-        seed = (self.seed * VARIANTS + variant) & 0xFFFFFFFF
-        keys = {word: zlib.crc32(word.encode("utf-8", "surrogatepass"), seed) for word in fresh}
+        self.known: dict[str, tuple[bytes, bytes]] = {}
+
+    def _learn(self, words: set[str]) -> set[str]:
+        """Segment the `words` not known yet without dropout, keep their merges too, and return them."""
+        fresh = words.difference(self.known)
+        for word in fresh:
+            merged: list[tuple[int, int, int]] = []
+            ids = segment(word, self.vocabulary, 0, 0.0, merged)
+            self.known[word] = np.array(ids, "<i4").tobytes(), np.array([_place(*m) for m in merged], np.int64).tobytes()
+        return fresh
+
+    def _dropped(self, words: list[str], keys: np.ndarray) -> list[bytes]:
+        """The ids of each word under dropout with its own key."""
+        found = [b""] * len(words)
         short = []
-        for word, key in keys.items():
+        for i, word in enumerate(words):
             if len(word) <= _SHORT and all(char in self.vocabulary.ids for char in word):
-                short.append(word)
+                short.append(i)
             else:
-                known[word] = np.array(segment(word, self.vocabulary, key, self.dropout), "<i4").tobytes()
-        short.sort(key=len)
+                found[i] = np.array(segment(word, self.vocabulary, int(keys[i]), self.dropout), "<i4").tobytes()
+        short.sort(key=lambda i: len(words[i]))
         for start in range(0, len(short), _AT_ONCE):
             part = short[start : start + _AT_ONCE]
-            own = np.array([keys[word] for word in part], np.int64)
-            known.update(zip(part, segment_short(part, self.vocabulary, own, self.dropout), strict=True))
-        return fresh
+            for i, ids in zip(part, segment_short([words[i] for i in part], self.vocabulary, keys[part], self.dropout), strict=True):
+                found[i] = ids
+        return found
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text; which variant a word gets depends on the text and its place."""
-        words, turns = [], []
-        wanted: list[set[str]] = [set() for _ in range(VARIANTS)]
+    def encode(self, texts: list[str], seen: Counter[int] | None = None) -> list[np.ndarray]:
+        """The ids of each text. `seen` counts texts, so that a repeated one is drawn anew."""
+        seen = Counter() if seen is None else seen
+        words, starts = [], [0]
+        keys = []
         for text in texts:
             # A space sign of the text itself becomes _SIGN, or it would come back as a space.
             spaced = (" " + text).replace(SPACE, _SIGN).replace(" ", SPACE) if text else ""
-            words.append(self.vocabulary.split(spaced))
-            turns.append(zlib.crc32(text.encode("utf-8", "surrogatepass")) % VARIANTS)
-            for v in range(VARIANTS):
-                wanted[(turns[-1] + v) % VARIANTS].update(words[-1][v::VARIANTS])
-        learned = [self._learn(variant, own) for variant, own in enumerate(wanted)]
-        found = []
-        for own, turn in zip(words, turns, strict=True):
-            ids = [b""] * len(own)
-            for v in range(VARIANTS):
-                ids[v::VARIANTS] = map(self.known[(turn + v) % VARIANTS].__getitem__, own[v::VARIANTS])
-            found.append(np.frombuffer(b"".join(ids), "<i4"))
-        for known, fresh in zip(self.known, learned, strict=True):
-            if len(known) > _REMEMBERED:  # The words seen first are the most frequent; keep those.
-                for word in fresh:
-                    del known[word]
-        return found
+            own = self.vocabulary.split(spaced)
+            name = zlib.crc32(text.encode("utf-8", "surrogatepass"), self.seed & 0xFFFFFFFF)
+            key = zlib.crc32(seen[name].to_bytes(8, "little"), name)
+            seen[name] += 1
+            keys.append(_mixed(key + _mixed(np.arange(1, len(own) + 1, dtype=np.int64) * 0x9E3779B1)))
+            words += own
+            starts.append(len(words))
+        fresh = self._learn(set(words))
+        known = [self.known[word] for word in words]
+        ids = [own for own, _ in known]
+        if self.dropout and words:
+            # A word none of whose merges is skipped has the segmentation that is remembered.
+            key = np.concatenate(keys)
+            word_of = np.repeat(np.arange(len(words)), [len(merges) // 8 for _, merges in known])
+            merges = np.frombuffer(b"".join(merges for _, merges in known), np.int64)
+            changed = np.unique(word_of[_mixed(key[word_of] + merges) < int(self.dropout * 2**32)])
+            for i, own in zip(changed.tolist(), self._dropped([words[i] for i in changed], key[changed]), strict=True):
+                ids[i] = own
+        if len(self.known) > _REMEMBERED:  # The words seen first are the most frequent; keep those.
+            for word in fresh:
+                del self.known[word]
+        return [np.frombuffer(b"".join(ids[start:end]), "<i4") for start, end in itertools.pairwise(starts)]
 
     def decode(self, ids: np.ndarray) -> str:
         content = b"".join(map(self.vocabulary.content.__getitem__, ids.tolist()))
@@ -230,9 +256,11 @@ def encode(docs: DataFrame, model_file: str, seed: int = 0, dropout: float = 0.1
     already uses gets an underscore at its end.
     """
 
+    seen: Counter[int] = Counter()
+
     def encoded(texts: list[str | None]) -> list[list]:
         own = codec(model_file, seed, dropout)
-        found = own.encode([text or "" for text in texts])
+        found = own.encode([text or "" for text in texts], seen)
         return [[None if text is None else ids for text, ids in zip(texts, found, strict=True)]]
 
     return add_from_text(docs, {"piece_ids": "array<int>"}, encoded)
@@ -251,9 +279,11 @@ def decode(tokens: DataFrame, model_file: str, column: str = "piece_ids") -> Dat
 def encode_and_verify(docs: DataFrame, model_file: str, seed: int = 0, dropout: float = 0.1) -> DataFrame:
     """(doc_id, n_pieces, piece_ids, lossless): ids of every text, and whether they decode to it."""
 
+    seen: Counter[int] = Counter()
+
     def verified(texts: list[str | None]) -> list[list]:
         own = codec(model_file, seed, dropout)
-        found = own.encode([text or "" for text in texts])
+        found = own.encode([text or "" for text in texts], seen)
         ids = [None if text is None else ids for text, ids in zip(texts, found, strict=True)]
         return [list(map(len, found)), ids, [own.decode(ids) == (text or "") for text, ids in zip(texts, found, strict=True)]]
 
