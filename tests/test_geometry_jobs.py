@@ -87,3 +87,15 @@ def test_slightly_changed_copies_are_near_duplicates(spark, sf001):
     assert len(ids & found) >= 0.95 * len(ids)
     alone = near_duplicate_roofs(models).select("roof_id").distinct().count()
     assert alone < 0.2 * len(ids)
+
+
+def test_chain_of_matching_roofs_is_one_group(spark):
+    # Made-up roofs of one plane each: 1~4, 4~3 and 3~2 by area, 9 matches none.
+    areas = {1: 100.0, 4: 101.5, 3: 103.0, 2: 104.5, 9: 500.0}
+    rows = [(i, (("meter",), [([(1, area, 20.0)],)])) for i, area in areas.items()]
+    schema = (
+        "id long, siteModel struct<units: struct<area: string>, "
+        "buildings: array<struct<mountingPlanes: array<struct<id: long, area: double, pitchAngle: double>>>>>"
+    )
+    found = near_duplicate_roofs(spark.createDataFrame(rows, schema)).collect()
+    assert {r.roof_id: (r.group_id, r.matching_shapes) for r in found} == {1: (1, 1), 4: (1, 2), 3: (1, 2), 2: (1, 1)}

@@ -1,8 +1,8 @@
 """Geometry-based matching and learning over roof documents.
 
 * `near_duplicate_roofs`: roofs whose shape, in common units and within stated
-  tolerances, matches that of a roof with another id. Each roof names one match
-  rather than all, so a very common shape never multiplies rows.
+  tolerances, matches that of a roof with another id, in connected groups. Links
+  are between shapes, so a very common shape never multiplies rows.
 * `edge_condition_classifier`: a random forest (Spark ML, trained on the
   executors) that predicts an outline edge's condition from the geometry of
   the edge and its plane.
@@ -69,21 +69,25 @@ def near_duplicate_roofs(
     Two documents match if they have as many planes and their total area, largest plane
     and mean pitch differ by no more than the tolerances (a share, and degrees).
     Returns one row per roof and shape: roof_id, plane_count, total_area_m2, mean_pitch
-    (both to a fifth of the tolerance) and matching_roof_id, one of the roofs it matches.
+    (both to a fifth of the tolerance), group_id, the smallest roof id that a chain of
+    matches leads to, and matching_shapes, the number of other shapes that match its own.
 
     Documents of one shape are reduced to a single row before shapes are compared, and
     shapes only with those in the same or touching cells of a grid over area and pitch.
     So the work grows with the number of different shapes, not with copies of one.
     """
+    from treeshred.llm.common import written
+    from treeshred.llm.near_dedup import components
+
     measures = ["planes", "area", "largest", "pitch"]
-    documents = roof_shapes(site_models, area_tolerance, pitch_tolerance).distinct()
-    shapes = documents.groupBy(*measures).agg(F.min("roof_id").alias("low"), F.max("roof_id").alias("high"))
+    documents = written(roof_shapes(site_models, area_tolerance, pitch_tolerance).distinct(), "roof-shapes")
+    shapes = documents.groupBy(*measures).agg(F.min("roof_id").alias("low")).where("low is not null")
     # A cell is wider than the largest difference by one step, for the rounding of both sides.
     width = STEPS + 1
-    own = shapes.select(*measures, *[F.floor(F.col(m) / width).alias(f"{m}_cell") for m in ("area", "pitch")])
+    own = shapes.select(*measures, F.col("low").alias("own_low"), *[F.floor(F.col(m) / width).alias(f"{m}_cell") for m in ("area", "pitch")])
     beside = F.array(F.lit(-1), F.lit(0), F.lit(1))
     others = (
-        shapes.select(*[F.col(m).alias(f"other_{m}") for m in measures], "low", "high", F.explode(beside).alias("da"))
+        shapes.select(*[F.col(m).alias(f"other_{m}") for m in measures], "low", F.explode(beside).alias("da"))
         .select("*", F.explode(beside).alias("dp"))
         .withColumn("area_cell", F.floor(F.col("other_area") / width) + F.col("da"))
         .withColumn("pitch_cell", F.floor(F.col("other_pitch") / width) + F.col("dp"))
@@ -92,19 +96,20 @@ def near_duplicate_roofs(
     close = reduce(
         lambda a, b: a & b, [F.abs(F.col(m) - F.col(f"other_{m}")) <= STEPS for m in ("area", "largest", "pitch")]
     )
-    matched = (
-        own.join(others, ["planes", "area_cell", "pitch_cell"])
-        .filter(close)
-        .groupBy(*measures)
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        .filter("low < high")
-    )
-    return documents.join(matched, measures).select(
+    matches = written(own.join(others, ["planes", "area_cell", "pitch_cell"]).filter(close), "roof-matches")
+    counts = matches.groupBy(*measures, F.col("own_low").alias("low")).agg((F.count("*") - 1).alias("matching_shapes"))
+    # Roofs of one shape are linked to the smallest of them, and those to each other.
+    same = documents.join(shapes, measures).select(F.col("low").alias("a"), F.col("roof_id").alias("b"))
+    links = same.union(matches.select("own_low", "low")).where("a < b").distinct()
+    found = written(components(links).toDF("member", "group_id"), "roof-groups")
+    groups = found.union(found.select("group_id", "group_id").distinct())
+    return documents.join(counts, measures).join(groups, F.col("low") == F.col("member")).select(
         "roof_id",
         F.col("planes").cast("long").alias("plane_count"),
         F.exp(F.col("area") * math.log1p(area_tolerance) / STEPS).alias("total_area_m2"),
         (F.col("pitch") * pitch_tolerance / STEPS).alias("mean_pitch"),
-        F.when(F.col("roof_id") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("matching_roof_id"),
+        "group_id",
+        "matching_shapes",
     )
 
 
