@@ -108,3 +108,9 @@ def test_page_text(spark):
     found = {r.page_id: r.main_text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, host int")).collect()}
     assert all(found[i] == f"Title {i}\n\nFirst part & bold {i}\n\nSecond part {i}" for i in range(12))
     assert (found[20], found[21], found[22]) == ("", "", "plain < text")
+
+
+def test_linked_blocks_of_an_article_stay():
+    linked = "<p><a href=x>A linked reference</a></p>"
+    assert html_text.main_text(f"<article><p>Text</p>{linked}</article>{linked}", frozenset()) == "Text\n\nA linked reference"
+    assert html_text.main_text(f"<main><p>Text</p>{linked}</main>", frozenset()) == "Text"

@@ -46,6 +46,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_IN_ARTICLE = re.compile(r"/article(?=[./]|$)")
 #: An element that opens another of its kind without having been closed ends there.
 _NO_NESTING = frozenset("p li dt dd tr td th h1 h2 h3 h4 h5 h6".split())
 
@@ -161,11 +162,11 @@ def host_templates(pages: DataFrame, min_pages: int, min_share: float, min_class
 def main_text(source: str, template: frozenset[int]) -> str:
     """The blocks of a page that fill its article slots, joined by empty lines.
 
-    If the page marks an article, only blocks inside it count. Blocks that are mostly
-    links are menus.
+    If the page marks an article, only blocks inside it count. Outside an article element,
+    blocks that are mostly links are menus.
     """
     blocks, _ = page_blocks(source)
-    slots = [b for b in blocks if not b.aside and 2 * b.linked <= len(b.text) and _token(b.path, b.text) not in template]
+    slots = [b for b in blocks if not b.aside and (2 * b.linked <= len(b.text) or _IN_ARTICLE.search(b.path)) and _token(b.path, b.text) not in template]
     marked = [b for b in slots if b.article]
     return "\n\n".join(b.text for b in marked or slots)
 
