@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -27,15 +26,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # Jobs that write use the shared checkpoint folder; tests give them a
-    # private one only when the environment has none.
-    if not (
-        session.conf.get("spark.checkpoint.dir", None)
-        or session.sparkContext.getCheckpointDir()
-    ):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

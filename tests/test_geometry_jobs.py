@@ -1,4 +1,4 @@
-"""Large texts, exact ids, pruned scans and near-duplicate roofs."""
+"""Large texts, exact ids and pruned scans."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from treeshred import jobs
 from treeshred.functions.json_text import is_json_by_tokens, json_status
 from treeshred.operators.components import connected_components
-from treeshred.plans.geometry_ml import near_duplicate_roofs
 
 
 def test_components_keep_ids_beyond_double_precision(spark):
@@ -58,44 +57,3 @@ def test_scans_read_only_the_needed_fields(spark, sf001, job, unread):
     scans = plan.collectLeaves()
     read = [scans.apply(i).schema().catalogString() for i in range(scans.size())] if not schemas else schemas
     assert read and not any(unread in schema for schema in read)
-
-
-def test_slightly_changed_copies_are_near_duplicates(spark, sf001):
-    models = jobs.site_models(
-        spark, sf001, fields=["id", "siteModel.units", *(f"siteModel.buildings.mountingPlanes.{f}" for f in ("id", "area", "pitchAngle"))]
-    ).dropDuplicates(["id"])
-    # Made-up second surveys: areas up to 1 % and pitches up to 0.2 degrees off.
-    changed = F.transform(
-        "siteModel.buildings",
-        lambda b: b.withField(
-            "mountingPlanes",
-            F.transform(
-                b["mountingPlanes"],
-                lambda p: p.withField("area", p["area"] * (1 + 0.01 * F.sin(p["id"]))).withField(
-                    "pitchAngle", p["pitchAngle"] + 0.2 * F.cos(p["id"])
-                ),
-            ),
-        ),
-    )
-    copies = models.withColumn("siteModel", F.col("siteModel").withField("buildings", changed)).withColumn("id", -F.col("id"))
-    found = {r.roof_id for r in near_duplicate_roofs(models.unionByName(copies)).collect()}
-    measurable = models.where(
-        "siteModel.units is not null and exists(siteModel.buildings, b -> exists(b.mountingPlanes, p -> p.area > 0 and p.pitchAngle is not null))"
-    )
-    ids = {r.id for r in measurable.select("id").collect()}
-    assert len(ids) > 100
-    assert len(ids & found) >= 0.95 * len(ids)
-    alone = near_duplicate_roofs(models).select("roof_id").distinct().count()
-    assert alone < 0.2 * len(ids)
-
-
-def test_chain_of_matching_roofs_is_one_group(spark):
-    # Made-up roofs of one plane each: 1~4, 4~3 and 3~2 by area, 9 matches none.
-    areas = {1: 100.0, 4: 101.5, 3: 103.0, 2: 104.5, 9: 500.0}
-    rows = [(i, (("meter",), [([(1, area, 20.0)],)])) for i, area in areas.items()]
-    schema = (
-        "id long, siteModel struct<units: struct<area: string>, "
-        "buildings: array<struct<mountingPlanes: array<struct<id: long, area: double, pitchAngle: double>>>>>"
-    )
-    found = near_duplicate_roofs(spark.createDataFrame(rows, schema)).collect()
-    assert {r.roof_id: (r.group_id, r.matching_shapes) for r in found} == {1: (1, 1), 4: (1, 2), 3: (1, 2), 2: (1, 1)}

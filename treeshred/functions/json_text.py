@@ -42,9 +42,12 @@ def _strict_parse(content: Column) -> Column:
     return F.try_parse_json(wrapped)
 
 
-#: Spark's variants hold at most 128 MiB, and a text can take several times its size
-#: as one. Texts above this many bytes that do not fit are checked token by token.
-VARIANT_SAFE_BYTES = 16 * 1024 * 1024
+#: Spark's variants hold at most 128 MiB, and a text takes up to four times its size as
+#: one. Larger texts are judged in parts of at most this many bytes.
+VARIANT_SAFE_BYTES = 32 * 1024 * 1024
+
+#: Objects and arrays may be nested this deep, as in Spark's own JSON readers.
+MAX_NESTING = 1000
 
 
 def is_json_by_tokens(content: Column) -> Column:
@@ -52,7 +55,7 @@ def is_json_by_tokens(content: Column) -> Column:
 
     Spark's streaming JSON functions read the whole text without building it. They
     also accept quotes of the wrong kind and control characters in strings, so those
-    are looked for first. Unlike is_strict_json(), repeated keys go unnoticed.
+    are looked for first. Repeated keys go unnoticed; see repeats_no_key().
     """
     digest = F.md5(content)
     wrapped = F.concat(F.lit("["), content, F.lit(',"'), digest, F.lit('"]'))
@@ -66,15 +69,52 @@ def is_json_by_tokens(content: Column) -> Column:
     )
 
 
+def repeats_no_key(content: Column, part_bytes: int = VARIANT_SAFE_BYTES) -> Column:
+    """True when no object in the JSON text `content` has a key twice, for texts of any size.
+
+    Objects and arrays above `part_bytes` are opened, level by level, until every part
+    is small enough for the variant parser, which rejects repeated keys.
+    """
+    # Opened strings lose their quotes. A sign before each one that starts like an object
+    # or array keeps them apart from real ones; a quote before a brace always opens a string.
+    marked = F.regexp_replace(content, r'(?<!\\)"(?= *[{\[])', r'"\\u0001')
+
+    broken = F.array(F.lit("{"))
+
+    def judged(nested: Column) -> Column:
+        """The values still too large to judge, or a broken one if a smaller one repeats a key."""
+        small_is_fine = F.forall(nested, lambda v: (F.octet_length(v) > part_bytes) | F.try_parse_json(v).isNotNull())
+        return F.when(small_is_fine, F.filter(nested, lambda v: F.octet_length(v) > part_bytes)).otherwise(broken)
+
+    def nested_in(values: Column) -> Column:
+        nested = F.filter(values, lambda v: v.rlike(r"^\s*[{\[]"))
+        return F.transform(F.array(nested), judged)[0]
+
+    def of_object(fields: Column) -> Column:
+        repeated = F.size(F.array_distinct(F.map_keys(fields))) < F.size(fields)
+        return F.when(repeated, broken).otherwise(nested_in(F.map_values(fields)))
+
+    def opened(part: Column) -> Column:
+        return (
+            F.when(F.octet_length(part) <= part_bytes, F.array(part))
+            .when(part.rlike(r"^\s*\["), nested_in(F.from_json(part, "array<string>")))
+            .otherwise(F.transform(F.array(F.from_json(part, "map<string,string>")), of_object)[0])
+        )
+
+    def one_level(parts: Column, _: Column) -> Column:
+        large = F.exists(parts, lambda p: F.octet_length(p) > part_bytes)
+        return F.when(large, F.flatten(F.transform(parts, opened))).otherwise(parts)
+
+    parts = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_NESTING)), F.array(marked), one_level)
+    return F.forall(parts, lambda p: F.try_parse_json(p).isNotNull())
+
+
 def is_strict_json(content: Column) -> Column:
     """True when `content` is exactly one RFC 8259 JSON value, white space around allowed."""
-    parsed = _strict_parse(content)
-    second = F.try_variant_get(parsed, "$[1]", "string")
-    return (
-        F.when(second == F.md5(content), F.lit(True))
-        .when(F.octet_length(content) > VARIANT_SAFE_BYTES, is_json_by_tokens(content))
-        .otherwise(F.lit(False))
-    )
+    second = F.try_variant_get(_strict_parse(content), "$[1]", "string")
+    return F.when(
+        F.octet_length(content) > VARIANT_SAFE_BYTES, is_json_by_tokens(content) & repeats_no_key(content)
+    ).otherwise(F.coalesce(second == F.md5(content), F.lit(False)))
 
 
 def json_status(content: Column) -> Column:

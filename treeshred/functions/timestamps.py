@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # fraction of up to six digits, then 'Z', '+HH:MM', '-HH:MM' or nothing (UTC).
 ISO_DATE_TIME = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-    r"(?:\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(?:\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 

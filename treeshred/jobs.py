@@ -1,8 +1,8 @@
 """Runnable jobs over a folder of input tables.
 
 Each job takes a SparkSession and the folder that holds the input tables as
-Parquet (`survey_files`, `site_models`, `repair_rules`, and for the generic
-shredding demo `customer`, `orders`, `lineitem`) and returns a DataFrame.
+Parquet (`survey_files`, `survey_feed`, `site_models`, `partner_models`, `repair_rules`, and
+for the generic shredding demo `customer`, `orders`, `lineitem`) and returns a DataFrame.
 Jobs that must write (staging, CSV and Parquet sinks, streams) write under a
 fresh folder in the session's `spark.checkpoint.dir` and return what they
 read back.
@@ -53,6 +53,10 @@ def survey_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "survey_files"))
 
 
+def survey_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_table(spark, tables_dir, "survey_feed"))
+
+
 def repair_rules(spark: SparkSession, tables_dir: str):
     return S.load_rules(read_table(spark, tables_dir, "repair_rules"))
 
@@ -408,6 +412,76 @@ def write_parquet_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written_table_set(spark, tables_dir, "parquet")
 
 
+#: The ends of the periods that the first versions of the tables cover.
+YEARS = ("2022-01-01", "2023-01-01")
+
+
+def publish_table_versions(spark: SparkSession, tables_dir: str, until: Sequence[str] = YEARS) -> DataFrame:
+    """Publish the flat tables of all documents created before each date, then of all; row counts."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from treeshred.sinks.locations import fresh_folder
+    from treeshred.sinks.versions import TableStore
+
+    dated = A.with_created_at(site_models(spark, tables_dir, list(M.TABLE_SET.values()), DELIVERY))
+    store = TableStore(spark, fresh_folder(spark, "published"))
+    periods = [F.col("created_at") < F.lit(f"{day} 00:00:00+00:00").cast("timestamp") for day in until]
+    for version, wanted in enumerate([*periods, F.lit(True)], 1):
+        tables = {name: R.table(dated.where(wanted), spec) for name, spec in M.TABLE_SET.items()}
+        store.publish(version, store.write(tables))
+    counts = [
+        store.row_counts(version).select(F.lit(version).cast("long").alias("version"), "table_name", "row_count")
+        for version in store.versions()
+    ]
+    return reduce(DataFrame.union, counts)
+
+
+def erase_installation(spark: SparkSession, tables_dir: str, installation_id: int = 770000001) -> DataFrame:
+    """Write the flat tables, remove one installation from them; rows before and after."""
+    from pyspark.sql import functions as F
+
+    from treeshred.plans import erasure
+    from treeshred.sinks.locations import fresh_folder, written
+    from treeshred.sinks.versions import TableStore
+
+    store = TableStore(spark, fresh_folder(spark, "erasure"))
+    documents = site_models(spark, tables_dir, list(M.TABLE_SET.values()), ["installationId"])
+    erasure.write_owned_tables(store, documents, version=1)
+    before = written(store.row_counts(1).withColumnRenamed("row_count", "rows_before"), "rows-before")
+    version = erasure.erase_installation(store, installation_id)
+    store.withdraw(1)
+    after = store.row_counts(version).withColumnRenamed("row_count", "rows_after")
+    removed = (F.col("rows_before") - F.col("rows_after")).alias("rows_removed")
+    tables = before.join(after, "table_name").where(F.col("table_name").isin(*M.TABLE_SET))
+    return tables.select("table_name", "rows_before", removed, "rows_after")
+
+
+def document_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of all delivered documents with the kinds of values it holds."""
+    from treeshred.plans import schema_reports
+
+    return schema_reports.document_schema_profile(survey_files(spark, tables_dir), survey_feed(spark, tables_dir))
+
+
+def unknown_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of delivered documents that parsing drops, with the rule that saves them."""
+    from treeshred.plans import schema_reports
+
+    repairs, _ = repair_rules(spark, tables_dir)
+    return schema_reports.unknown_field_report(
+        survey_files(spark, tables_dir), survey_feed(spark, tables_dir), repairs=repairs
+    )
+
+
+def propose_rename_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared fields that misspelt keys of delivered documents probably stand for."""
+    from treeshred.plans import schema_reports
+
+    return schema_reports.propose_rename_rules(survey_files(spark, tables_dir), survey_feed(spark, tables_dir))
+
+
 def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from treeshred.plans import ingest as I
 
@@ -533,11 +607,36 @@ def stream_windowed_plane_counts(spark: SparkSession, tables_dir: str) -> DataFr
 # --------------------------------------------------------------------------
 
 
+_OUTLINES = ("id", "siteModel.units.length", f"{_PLANE}.polygon.exteriorRing.edges.startPoint")
+
+
 def near_duplicate_roofs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from treeshred.plans import geometry_ml as G
+    """Roofs that show the same building as another roof id, in groups."""
+    from treeshred.plans import matching
+
+    return matching.near_duplicate_roofs(site_models(spark, tables_dir, fields=_OUTLINES))
+
+
+def take_over_partner_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the flat tables with the partner's buildings that are not held yet; rows added."""
+    from pyspark.sql import functions as F
 
-    shapes = ["siteModel.units.area", *(f"{_PLANE}.{m}" for m in ("id", "area", "pitchAngle"))]
-    return G.near_duplicate_roofs(site_models(spark, tables_dir, fields=["id", *shapes]))
+    from treeshred.plans import matching
+    from treeshred.sinks.locations import fresh_folder, written
+    from treeshred.sinks.versions import TableStore
+
+    specs = list(M.TABLE_SET.values())
+    held = site_models(spark, tables_dir, specs)
+    offered = read_for_specs(spark, tables_dir, "partner_models", M.SITE_MODELS, specs)
+    taken = matching.documents_to_take_over(site_models(spark, tables_dir, fields=_OUTLINES), offered)
+    together = held.unionByName(written(taken, "taken-over"))
+    store = TableStore(spark, fresh_folder(spark, "takeover"))
+    for version, documents in ((1, held), (2, together)):
+        store.publish(version, store.write({name: R.table(documents, spec) for name, spec in M.TABLE_SET.items()}))
+    before = store.row_counts(1).withColumnRenamed("row_count", "rows_before")
+    after = store.row_counts(2).withColumnRenamed("row_count", "rows_after")
+    added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")
+    return before.join(after, "table_name").select("table_name", "rows_before", added, "rows_after")
 
 
 def edge_condition_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

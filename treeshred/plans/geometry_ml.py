@@ -1,116 +1,13 @@
-"""Geometry-based matching and learning over roof documents.
-
-* `near_duplicate_roofs`: roofs whose shape, in common units and within stated
-  tolerances, matches that of a roof with another id, in connected groups. Links
-  are between shapes, so a very common shape never multiplies rows.
-* `edge_condition_classifier`: a random forest (Spark ML, trained on the
-  executors) that predicts an outline edge's condition from the geometry of
-  the edge and its plane.
-"""
+"""Predict edge conditions from geometry with a random forest that Spark trains on the executors."""
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeshred.operators.shred import TableSpec, shred
 from treeshred.plans import roof_model as M
-from treeshred.plans.analytics import all_planes
-
-
-#: Square metres in one unit of area, by its delivered name in lower case.
-SQUARE_METRES = {"foot": 0.09290304, "meter": 1.0, "inch": 0.00064516, "centimeter": 0.0001}
-
-#: Measures are compared in steps of a fifth of their tolerance.
-STEPS = 5
-
-
-def roof_shapes(site_models: DataFrame, area_tolerance: float, pitch_tolerance: float) -> DataFrame:
-    """(roof_id, planes, area, largest, pitch): each document's shape in steps.
-
-    `planes` counts the distinct planes with an area and a pitch; `area` is their total
-    and `largest` the largest, both as logarithms of square metres; `pitch` is the mean
-    weighted by area. Documents without such planes or a known unit have no shape.
-    """
-    unit = F.lower(F.trim(F.col("siteModel.units.area")))
-    square_metres = F.create_map(*[F.lit(x) for item in SQUARE_METRES.items() for x in item])[unit]
-    measured = F.array_distinct(
-        F.transform(all_planes(F.col("siteModel")), lambda p: F.struct(p["id"], p["area"], p["pitchAngle"].alias("pitch")))
-    )
-    rows = site_models.select(
-        F.col("id").alias("roof_id"),
-        square_metres.alias("unit"),
-        F.filter(measured, lambda p: (p["area"] > 0) & p["pitch"].isNotNull()).alias("faces"),
-    ).filter((F.size("faces") > 0) & F.col("unit").isNotNull())
-    total = F.aggregate("faces", F.lit(0.0), lambda acc, p: acc + p["area"])
-    weighted = F.aggregate("faces", F.lit(0.0), lambda acc, p: acc + p["area"] * p["pitch"])
-    largest = F.array_max(F.transform("faces", lambda p: p["area"]))
-
-    def steps(value: Column, tolerance: float) -> Column:
-        return F.round(value / tolerance * STEPS).cast("long")
-
-    return rows.select(
-        "roof_id",
-        F.size("faces").alias("planes"),
-        steps(F.log(total * F.col("unit")), math.log1p(area_tolerance)).alias("area"),
-        steps(F.log(largest * F.col("unit")), math.log1p(area_tolerance)).alias("largest"),
-        steps(F.try_divide(weighted, total), pitch_tolerance).alias("pitch"),
-    )
-
-
-def near_duplicate_roofs(
-    site_models: DataFrame, area_tolerance: float = 0.02, pitch_tolerance: float = 1.0
-) -> DataFrame:
-    """Roofs whose shape nearly matches that of a roof with another id.
-
-    Two documents match if they have as many planes and their total area, largest plane
-    and mean pitch differ by no more than the tolerances (a share, and degrees).
-    Returns one row per roof and shape: roof_id, plane_count, total_area_m2, mean_pitch
-    (both to a fifth of the tolerance), group_id, the smallest roof id that a chain of
-    matches leads to, and matching_shapes, the number of other shapes that match its own.
-
-    Documents of one shape are reduced to a single row before shapes are compared, and
-    shapes only with those in the same or touching cells of a grid over area and pitch.
-    So the work grows with the number of different shapes, not with copies of one.
-    """
-    from treeshred.llm.common import written
-    from treeshred.llm.near_dedup import components
-
-    measures = ["planes", "area", "largest", "pitch"]
-    documents = written(roof_shapes(site_models, area_tolerance, pitch_tolerance).distinct(), "roof-shapes")
-    shapes = documents.groupBy(*measures).agg(F.min("roof_id").alias("low")).where("low is not null")
-    # A cell is wider than the largest difference by one step, for the rounding of both sides.
-    width = STEPS + 1
-    own = shapes.select(*measures, F.col("low").alias("own_low"), *[F.floor(F.col(m) / width).alias(f"{m}_cell") for m in ("area", "pitch")])
-    beside = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    others = (
-        shapes.select(*[F.col(m).alias(f"other_{m}") for m in measures], "low", F.explode(beside).alias("da"))
-        .select("*", F.explode(beside).alias("dp"))
-        .withColumn("area_cell", F.floor(F.col("other_area") / width) + F.col("da"))
-        .withColumn("pitch_cell", F.floor(F.col("other_pitch") / width) + F.col("dp"))
-        .withColumn("planes", F.col("other_planes"))
-    )
-    close = reduce(
-        lambda a, b: a & b, [F.abs(F.col(m) - F.col(f"other_{m}")) <= STEPS for m in ("area", "largest", "pitch")]
-    )
-    matches = written(own.join(others, ["planes", "area_cell", "pitch_cell"]).filter(close), "roof-matches")
-    counts = matches.groupBy(*measures, F.col("own_low").alias("low")).agg((F.count("*") - 1).alias("matching_shapes"))
-    # Roofs of one shape are linked to the smallest of them, and those to each other.
-    same = documents.join(shapes, measures).select(F.col("low").alias("a"), F.col("roof_id").alias("b"))
-    links = same.union(matches.select("own_low", "low")).where("a < b").distinct()
-    found = written(components(links).toDF("member", "group_id"), "roof-groups")
-    groups = found.union(found.select("group_id", "group_id").distinct())
-    return documents.join(counts, measures).join(groups, F.col("low") == F.col("member")).select(
-        "roof_id",
-        F.col("planes").cast("long").alias("plane_count"),
-        F.exp(F.col("area") * math.log1p(area_tolerance) / STEPS).alias("total_area_m2"),
-        (F.col("pitch") * pitch_tolerance / STEPS).alias("mean_pitch"),
-        "group_id",
-        "matching_shapes",
-    )
+from treeshred.sinks.locations import written
 
 
 EDGE_WITH_PLANE = M.EXTERIOR_RING_EDGE_KEYED.with_columns(
@@ -176,13 +73,20 @@ def edge_features(edges: DataFrame) -> DataFrame:
 
 
 def edge_condition_classifier(site_models: DataFrame, holdout_modulus: int = 5) -> DataFrame:
-    """Train on labelled edges of roofs with roof_id % m != 0; predict the held-out ones."""
+    """Train on labelled edges of roofs with roof_id % m != 0; predict the held-out ones.
+
+    An edge that several surveys repeat with other planes counts once, with one of them.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 
-    rows = edge_features(shred(site_models, EDGE_WITH_PLANE, M.NULL_TOKENS))
-    labelled = rows.filter(F.col("edge_condition").isNotNull()).na.fill(0.0, subset=FEATURES)
+    edge = M.EXTERIOR_RING_EDGE_KEYED.column_names
+    plane = [name for name in EDGE_WITH_PLANE.column_names if name not in edge]
+    edges = shred(site_models, EDGE_WITH_PLANE, M.NULL_TOKENS).filter(F.col("edge_condition").isNotNull())
+    edges = edges.groupBy(*edge).agg(F.min(F.struct(*plane)).alias("plane")).select(*edge, "plane.*")
+    # Written once, as training passes over the rows many times.
+    labelled = written(edge_features(edges).na.fill(0.0, subset=FEATURES), "edge-features")
     held_out = F.col("roof_id") % holdout_modulus == 0
     train = labelled.filter(~held_out)
     test = labelled.filter(held_out)
