@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from treeshred.functions.geometry import closure_gaps, compass_sector, ring_area
 from treeshred.functions.timestamps import parse_iso_utc
 from treeshred.operators.clean import null_sentinels
+from treeshred.operators.linking import linked_components
 from treeshred.operators.ranking import row_number_within
 from treeshred.operators.shred import Level, TableSpec, prune_schema, required_paths, shred
 
@@ -138,3 +139,9 @@ def test_compass_sectors(spark):
     df = spark.createDataFrame([(a,) for a in angles], "a double")
     got = [r.s for r in df.select(compass_sector(F.col("a")).alias("s")).collect()]
     assert got == ["N", "N", "NE", "N", "N", "NW", "NE", None]
+
+
+def test_components_of_a_long_chain(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001)], "a long, b long").repartition(8)
+    found = {r.node: r.component_id for r in linked_components(edges).collect()}
+    assert found == {i: 0 for i in range(1, 301)} | {1001: 1000}
