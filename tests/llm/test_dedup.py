@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from treeshred.llm import exact_dedup, line_dedup, near_dedup
@@ -102,10 +103,18 @@ def test_original_of_thousands_of_copies(spark):
     assert {r.doc_id: r.component_id for r in found} == expected
 
 
-def test_components_of_a_long_chain(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001)], "a long, b long").repartition(8)
-    found = {r.doc_id: r.component_id for r in near_dedup.components(edges).collect()}
-    assert found == {i: 0 for i in range(1, 301)} | {1001: 1000}
+def test_candidates_grow_in_line_with_a_group():
+    """Made-up labels and sketches of one large group whose rows are neither equal nor linked."""
+    rng = np.random.default_rng(1)
+    counts = []
+    for n in (1000, 4000):
+        labels = np.repeat(rng.integers(0, 3, (n, near_dedup.DEPTH), np.uint8), 4, axis=1)
+        labels = labels[np.lexsort(labels.T[::-1])]
+        labels[:, :12] = 7
+        labels = labels[np.lexsort(labels.T[::-1])]
+        sketches = np.where(rng.random((n, 32)) < 0.8, 17, rng.integers(0, 256, (n, 32))).astype(np.uint8)
+        counts.append(sum(len(left) for left, _ in near_dedup.region_pairs(labels, sketches)))
+    assert counts[1] < 8 * counts[0]
 
 
 def test_empty_tables(spark):

@@ -57,21 +57,35 @@ def test_pieces_decode_to_the_text(spark, dropout):
 def test_each_occurrence_of_a_word_is_drawn_anew():
     own = pieces.Codec(path("piece_bpe_32k.model"), 1, 0.2)
     text = " ".join(["international"] * 500)
-    first, second = own.encode([text, text])
+    first, second = own.encode([text, text], ["1", "2"])
     assert first.tolist() != second.tolist() and own.decode(first) == own.decode(second) == text
     words = "".join("/" * own.vocabulary.content[i].startswith(b" ") + f"{i}," for i in first).split("/")
     assert len(set(words)) > 5
-    again = pieces.Codec(path("piece_bpe_32k.model"), 1, 0.2).encode([text])[0]
+    again = pieces.Codec(path("piece_bpe_32k.model"), 1, 0.2).encode(["other", text], ["0", "1"])[1]
     assert again.tolist() == first.tolist()
 
 
-def test_short_words_follow_the_agenda():
-    own = pieces.Vocabulary(path("piece_bpe_32k.model"))
+def test_remembered_segmentations_follow_the_agenda():
+    """Each word must come out as if the agenda had drawn every candidate merge by itself."""
+    own = pieces.Codec(path("piece_bpe_32k.model"), 1, 0.3)
     random.seed(1)
-    words = ["▁" + "".join(random.choices(["the", "ing", "a", "er", "q", "on"], k=random.randint(0, 6))) for _ in range(300)]
-    keys = np.arange(300)
-    short = pieces.segment_short(words, own, keys, 0.2)
-    assert [np.frombuffer(x, "<i4").tolist() for x in short] == [pieces.segment(w, own, int(k), 0.2) for w, k in zip(words, keys, strict=True)]
+    parts = ["the", "ing", "a", "er", "q", "on", "é", "漢"]
+    words = ["".join(random.choices(parts, k=random.choice([1, 2, 3, 5, 60]))) for _ in range(1500)]
+    found = own.encode([" ".join(words)], ["7"])[0].tolist()
+    key = pieces._mixed(np.array([pieces.zlib.crc32(b"7", 1)], np.uint32) + pieces._mixed(np.arange(1, 1501, dtype=np.uint32) * np.uint32(0x9E3779B1)))
+    expected = []
+    for word, k in zip(words, key.tolist(), strict=True):
+        expected += pieces.segment("▁" + word, own.vocabulary, lambda place, k=k: pieces._draw(k, place) < own.below)
+    assert found == expected
+
+
+def test_pieces_do_not_depend_on_partitions(spark):
+    docs = spark.createDataFrame([(i, i // 50, "the international organisation " * 9) for i in range(100)], "doc_id long, turn int, text string")
+    found = [
+        {(r.doc_id, r.turn): r.piece_ids for r in pieces.encode(docs.repartition(n), path("piece_bpe_32k.model"), copy="turn").collect()}
+        for n in (1, 7)
+    ]
+    assert found[0] == found[1] and len(set(map(str, found[0].values()))) > 90
 
 
 def test_mix_meets_targets(spark):
@@ -108,6 +122,9 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark):
         for i, lang in enumerate(["en", "fr"] * 15)
     ]
     rows += [(50, rows[0][1], "en", "s0", 0), (51, None, None, None, None), (52, "", "en", "s1", 0)]
+    # Made-up rubbish: random letters, numbers with no letter, another script.
+    rubbish = ["".join(random.choices("bcdfghjklmnpqrstvwxz ", k=400)), "½ ² 10", "Όλοι οι άνθρωποι " * 9]
+    rows += [(60 + i, text, None, "s0", 0) for i, text in enumerate(rubbish)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     left = []
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from treeshred.sinks.locations import fresh_folder
 from treeshred.sources.tables import read_table
 
 #: A word is a run of anything but space and the control characters \t \n \v \f \r.
@@ -41,17 +41,6 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """`df` written to the cluster's shared folder and read back.
-
-    Later steps then start from files that outlive any executor, and work that
-    feeds several of them is done once.
-    """
-    folder = fresh_folder(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def unused(df: DataFrame, name: str) -> str:
     """`name`, lengthened until it clashes with no column of `df`."""
     taken = {c.lower() for c in df.columns}
@@ -61,28 +50,34 @@ def unused(df: DataFrame, name: str) -> str:
 
 
 def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ROWS_AT_ONCE, as texts take far more memory in Python."""
+    """The same rows in batches of at most ROWS_AT_ONCE, as texts take far more memory in Python.
+
+    Workers outlive their task, so freed memory is handed back at its end.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_AT_ONCE):
             yield batch.slice(start, ROWS_AT_ONCE)
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # of the GNU C library
+        trim(0)
 
 
 def add_from_text(
-    docs: DataFrame, added: dict[str, str], compute: Callable[[list[str | None]], Sequence[Sequence]], column: str = "text"
+    docs: DataFrame, added: dict[str, str], compute: Callable[..., Sequence[Sequence]], *columns: str
 ) -> DataFrame:
-    """`docs` plus the columns `added` (name and type), computed in Python from `column`.
+    """`docs` plus the columns `added` (name and type), computed in Python from `columns`, or else text.
 
-    `compute` takes the values of some rows and returns one sequence for each new
-    column. A new column whose name `docs` already uses gets an underscore at its end.
+    `compute` takes a list of the values of some rows for each of them and returns one
+    sequence for each new column. A new column whose name `docs` already uses gets an underscore at its end.
     """
     new = T.StructType.fromDDL(", ".join(f"{unused(docs, name)} {kind}" for name, kind in added.items()))
     schema = T.StructType([*docs.schema.fields, *new.fields])
-    names, at = schema.names, docs.columns.index(column)
+    names, used = schema.names, [docs.columns.index(column) for column in columns or ["text"]]
     kinds = to_arrow_schema(new).types
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
-            values = compute(part.column(at).to_pylist())
+            values = compute(*[part.column(at).to_pylist() for at in used])
             arrays = [pa.array(v, kind) for v, kind in zip(values, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=names)
 

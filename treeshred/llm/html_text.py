@@ -21,7 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeshred.llm.common import unused, written
+from treeshred.llm.common import unused
+from treeshred.sinks.locations import written
 from treeshred.sources.tables import read_table
 
 #: Elements whose text is never part of an article.

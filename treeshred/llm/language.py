@@ -7,7 +7,6 @@ needs the fewest phrases for each character wins.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -17,14 +16,13 @@ from pyspark.sql import functions as F
 from treeshred.llm.common import add_from_text, documents
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 #: Texts are parsed in pieces of this many characters, all pieces of a batch side by side.
 PIECE = 256
 _CHARS_AT_ONCE = 4_000_000
 
-#: Codes of a character: padding, anything but a known letter, then the known letters.
-_PAD, _OTHER = 0, 1
+#: Codes of a character: padding, no letter, a letter of no learned language, then the known letters.
+_PAD, _OTHER, _FOREIGN = 0, 1, 2
 _MAX_LETTERS = 126
 
 
@@ -83,11 +81,11 @@ class CrossParser:
         self.languages = [language for language, _ in texts]
         lowered = [text.lower() for _, text in texts]
         letters = sorted({c for text in lowered for c in text if c.isalpha() and ord(c) < 0x10000}, key=lambda c: (-sum(t.count(c) for t in lowered), c))
-        self.codes = np.full(0x10000, _OTHER, np.uint8)
+        self.codes = np.array([_FOREIGN if chr(i).isalpha() else _OTHER for i in range(0x10000)], np.uint8)
         self.codes[0] = _PAD
-        for code, letter in enumerate(letters[:_MAX_LETTERS], _OTHER + 1):
+        for code, letter in enumerate(letters[:_MAX_LETTERS], _FOREIGN + 1):
             self.codes[ord(letter)] = code
-        self.width = 2 + min(len(letters), _MAX_LETTERS)
+        self.width = 3 + min(len(letters), _MAX_LETTERS)
         self.tables = [self._table(self._coded(text)) for text in lowered]
 
     def _coded(self, text: str) -> np.ndarray:
@@ -135,15 +133,15 @@ def _parser(texts: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(texts)
 
 
-def predict(texts: list[str | None], learned: tuple[tuple[str, str], ...]) -> tuple[list[str], list[float]]:
-    """Language and score of each text.
+def predict(texts: list[str | None], learned: tuple[tuple[str, str], ...]) -> tuple[list[str], list[float], list[float]]:
+    """Language, score and phrases for each character of each text.
 
     The score is the share of phrases that the winner saves against the next language, so
     0 is a tie. With a single language it is 1. Null texts and those without a letter are
-    `und` with score 0, as is everything when nothing was learned.
+    `und` with score 0 and a phrase for each character, as is everything when nothing was learned.
     """
-    languages, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-    known = [i for i, text in enumerate(texts) if learned and text and _LETTER.search(text)]
+    languages, scores, needed = [UNKNOWN] * len(texts), [0.0] * len(texts), [1.0] * len(texts)
+    known = [i for i, text in enumerate(texts) if learned and text and any(map(str.isalpha, text))]
     while known:
         group, chars = [], 0
         while known and chars < _CHARS_AT_ONCE:
@@ -155,19 +153,21 @@ def predict(texts: list[str | None], learned: tuple[tuple[str, str], ...]) -> tu
         for i, rate in zip(group, rates, strict=True):
             order = np.argsort(rate, kind="stable")
             languages[i] = parser.languages[order[0]]
+            needed[i] = float(rate[order[0]])
             scores[i] = float(1 - rate[order[0]] / rate[order[1]]) if len(order) > 1 else 1.0
-    return languages, scores
+    return languages, scores, needed
 
 
 def identify(docs: DataFrame, labelled: DataFrame, chars: int = 30_000, rows: int = 200) -> DataFrame:
-    """`docs` plus lang_pred and score, judged by `text` alone.
+    """`docs` plus lang_pred, score and phrase_rate, judged by `text` alone.
 
     `labelled` has doc_id, text and lang. For each language, `chars` characters from at
     most `rows` of its rows are learned from. See predict() for the score and for texts
-    without letters. New columns whose names `docs` already uses get an underscore.
+    without letters. The phrase rate tells how foreign a text is to its language: prose
+    needs about 0.2 phrases for each character, random letters 0.6 and more. New columns whose names `docs` already uses get an underscore.
     """
     learned = tuple(sorted(sample_texts(labelled, chars, rows).items()))
-    return add_from_text(docs, {"lang_pred": "string", "score": "double"}, lambda texts: predict(texts, learned))
+    return add_from_text(docs, {"lang_pred": "string", "score": "double", "phrase_rate": "double"}, lambda texts: predict(texts, learned))
 
 
 def held_out(doc_id: Column) -> Column:

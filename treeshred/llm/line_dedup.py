@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from treeshred.llm.common import ascii_lower, documents, unused, written
+from treeshred.llm.common import ascii_lower, documents, unused
+from treeshred.sinks.locations import written
 
 #: Parts into which the occurrences of one line may be split, so that a line found in
 #: a large share of all documents is sorted by many tasks.

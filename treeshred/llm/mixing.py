@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from treeshred.llm.common import WORD, documents, unused, written
+from treeshred.llm.common import WORD, documents, unused
+from treeshred.sinks.locations import written
 
 #: Most fractional documents that one task pairs at once.
 FAN_IN = 4096

@@ -1,10 +1,11 @@
 """Group near-duplicate documents with an LSH forest and keep one of each group.
 
 Documents with the same set of word shingles are one node. Each node has a MinHash label
-in every tree of the forest. Nodes whose labels start alike in a tree are a run. A node's
-neighbour in sorted order and the most central node of its run are compared first, which
-joins most of a group. Then all pairs of a run that are still in different groups follow.
-A link needs the full shingle sets to agree.
+in every tree of the forest, which sorts the nodes. Nodes whose labels start alike are
+compared, the longer the shared start must be the more of them there are. A first pass
+over a few trees connects most of each group; a second over all trees only looks for
+links between nodes that are still in different groups. A link needs the full shingle
+sets to agree.
 """
 
 from __future__ import annotations
@@ -19,16 +20,16 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeshred.llm.common import documents, unused, written
+from treeshred.llm.common import documents, parts, unused
+from treeshred.operators.linking import linked_components
+from treeshred.sinks.locations import written
 
 #: Sorted orders, and the 32-bit MinHash values that make a label in each.
 TREES, DEPTH = 16, 8
-#: Nodes of a run share this many values of their labels.
-MIN_DEPTH = 3
-#: Runs from this size on have a central node that all others are compared with first.
-CROWD = 8
-#: Rows of a run that one step compares with each other; larger runs are split into blocks.
-BLOCK = 2048
+#: Trees that the first pass uses.
+FIRST_TREES = 3
+#: Nodes of a region share this many values of their labels, or more where over CROWD nodes do.
+MIN_DEPTH, CROWD = 3, 12
 #: MinHash values of which a sketch keeps four bits, and the sketch similarity that
 #: candidates may lack: over four standard deviations at a similarity of 0.85.
 SKETCHED, SLACK = 64, 0.2
@@ -69,7 +70,7 @@ def _sketched(docs: DataFrame, width: int) -> DataFrame:
     """(doc_id, n_shingles, digest, labels, sketch): digest names the set; one label a tree."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sizes, digests, labels, sketches = [], [], [], []
             for text in batch.column(1).to_pylist():
                 own = shingles(text, width)
@@ -104,126 +105,97 @@ def _alike(one: np.ndarray, other: np.ndarray, similarity: float) -> np.ndarray:
     return equal >= SKETCHED * (similarity - SLACK + (1 - similarity + SLACK) / 16)
 
 
-def _places(nodes: DataFrame) -> DataFrame:
-    """(doc_id, run, label): hashes of the start of a node's label in each tree, and of all of it."""
-    tree = F.posexplode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> substring(labels, {4 * DEPTH} * t + 1, {4 * DEPTH}))"))
-    return nodes.select("doc_id", tree.alias("tree", "label")).select(
-        "doc_id", F.xxhash64("tree", F.substring("label", 1, 4 * MIN_DEPTH)).alias("run"), F.xxhash64("tree", "label").alias("label")
-    )
-
-
-def adjacent_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
-    """(a, b): nodes next to each other in the sorted order of one of the first two trees."""
-    tree = F.posexplode(F.expr(f"transform(sequence(0, 1), t -> substring(labels, {4 * DEPTH} * t + 1, {4 * DEPTH}))"))
-    ordered = (
-        nodes.select("doc_id", "sketch", tree.alias("tree", "label"))
-        .repartitionByRange("tree", "label", "sketch")
-        .sortWithinPartitions("tree", "label", "sketch", "doc_id")
-    )
+def _most_central(sketches: np.ndarray) -> int:
+    """The row that agrees with most others, value by value.
 
-    def adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            own = [
-                batch.column(0).to_numpy(),
-                batch.column(2).to_numpy(),
-                _bytes(batch.column(3), 4 * DEPTH)[:, : 4 * MIN_DEPTH],
-                _bytes(batch.column(1), SKETCHED // 2),
-            ]
-            ids, trees, prefixes, sketches = own if last is None else [np.concatenate(x) for x in zip(last, own, strict=True)]
-            last = [x[-1:] for x in own]
-            near = (trees[1:] == trees[:-1]) & (prefixes[1:] == prefixes[:-1]).all(axis=1) & _alike(sketches[1:], sketches[:-1], similarity)
-            left, right = ids[:-1][near], ids[1:][near]
-            yield pa.RecordBatch.from_pydict({"a": np.minimum(left, right), "b": np.maximum(left, right)})
-
-    return ordered.mapInArrow(adjacent, "a long, b long")
-
-
-def central_pairs(places: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """(a, b): the members of each crowded run with its most central one.
-
-    The more nodes share a node's whole labels, the more are similar to it. The original
-    of many copies has the highest count, even if no two copies are alike.
+    The original of many copies is central, even if no two copies are alike.
     """
-    crowded = places.groupBy("run").count().where(F.col("count") >= CROWD).select("run")
-    members = written(places.join(crowded, "run", "left_semi"), "near-crowds")
-    shared = members.groupBy("label").count()
-    weights = members.join(shared, "label").groupBy("doc_id").agg(F.sum("count").alias("weight"))
-    centres = members.join(weights, "doc_id").groupBy("run").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("centre"))
-    pairs = members.join(centres, "run").where("doc_id <> centre").select("doc_id", "centre").distinct()
-    sketches = nodes.select("doc_id", "sketch")
-    sketched = pairs.join(sketches, "doc_id").join(sketches.toDF("centre", "other"), "centre").select("doc_id", "centre", "sketch", "other")
+    agreed = np.zeros(len(sketches), np.int64)
+    for values in (sketches & 15, sketches >> 4):
+        counts = np.stack([(values == value).sum(axis=0) for value in range(16)])
+        agreed += np.take_along_axis(counts, values.astype(np.int64), axis=0).sum(axis=1)
+    return int(agreed.argmax())
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, other = (_bytes(batch.column(i), SKETCHED // 2) for i in (2, 3))
-            yield batch.select(["doc_id", "centre"]).filter(pa.array(_alike(one, other, similarity)))
 
-    found = sketched.mapInArrow(alike, "doc_id long, centre long")
-    return found.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
+def region_pairs(labels: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Candidates (left, right) among the rows of one tree, which are sorted by label.
 
-
-def crossing_pairs(places: DataFrame, nodes: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """(a, b): all pairs of a run in different `groups` whose sketches do not rule a link out.
-
-    Every two blocks of a run meet in one cell, so a large run is spread over many tasks.
+    Rows that share the first MIN_DEPTH values of their labels are a region. In small ones
+    all pairs are candidates. In a crowded one every row meets the most central one, and
+    the region is divided by the next value. Where the labels end, rows unlike the most
+    central one meet the next central of those left. So pairs grow in line with rows.
     """
-    grouped = places.select("doc_id", "run").join(groups, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id"))
-    mixed = (
-        grouped.groupBy("run")
-        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
-        .where("low < high")
-        .select("run", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    )
-    cells = (
-        grouped.join(mixed, "run")
-        .join(nodes.select("doc_id", "sketch"), "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("run", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "group", "sketch")
-        .repartition("run", "low", "high")
-        .sortWithinPartitions("run", "low", "high")
+    rows = np.arange(len(labels))
+    for depth in range(MIN_DEPTH, DEPTH + 1):
+        prefixes = labels[rows, : 4 * depth]
+        starts = np.flatnonzero(np.r_[True, (prefixes[1:] != prefixes[:-1]).any(axis=1)][: len(rows)])
+        sizes = np.diff(np.r_[starts, len(rows)])
+        region = np.repeat(np.arange(len(sizes)), sizes)
+        crowded = sizes > CROWD
+        small = np.flatnonzero(~crowded[region])
+        for step in range(1, CROWD):
+            left = small[:-step][region[small[:-step]] == region[small[step:]]]
+            if not len(left):
+                break
+            # Rows of one small region stand side by side.
+            yield rows[left], rows[left + step]
+        for start, size in zip(starts[crowded].tolist(), sizes[crowded].tolist(), strict=True):
+            left = rows[start : start + size]
+            while len(left) > 1:
+                centre = _most_central(sketches[left])
+                others = np.delete(left, centre)
+                yield np.full(len(others), left[centre]), others
+                if depth < DEPTH:
+                    break
+                left = others[~_alike(sketches[left[centre]], sketches[others], 1.0)]
+        rows = rows[crowded[region]]
+
+
+def candidates(nodes: DataFrame, trees: range, similarity: float) -> DataFrame:
+    """(a, b): nodes of different groups that are near each other in one of `trees`.
+
+    `nodes` has doc_id, group, labels and sketch. Each tree is a sorted order that is
+    dealt by range over the tasks, however many labels start alike.
+    """
+    cut = f"transform(sequence({trees.start}, {trees.stop - 1}), t -> substring(labels, {4 * DEPTH} * t + 1, {4 * DEPTH}))"
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (
+        nodes.select("doc_id", "group", "sketch", F.posexplode(F.expr(cut)).alias("tree", "label"))
+        .repartitionByRange(partitions, "tree", "label", "doc_id")
+        .sortWithinPartitions("tree", "label", "doc_id")
     )
 
-    def of_cell(blocks: np.ndarray, ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray) -> Iterator[tuple]:
-        _, group, sizes = np.unique(groups, return_inverse=True, return_counts=True)
-        order = np.lexsort((group, sizes[group]))  # the largest group last: its rows need no turn of their own
-        ids, blocks, group, sketches = ids[order], blocks[order], group[order], sketches[order]
-        changes = np.r_[np.flatnonzero(group[1:] != group[:-1]) + 1, len(ids)]
-        ends = changes[np.searchsorted(changes, np.arange(len(ids)), side="right")]  # of the group that a row is in
-        within = blocks.min() == blocks.max()
-        for i in range(len(ids) - sizes.max()):
-            rest = slice(ends[i], None)
-            near = _alike(sketches[i], sketches[rest], similarity)
-            if not within:
-                near &= blocks[rest] != blocks[i]
-            if near.any():
-                other = ids[rest][near]
-                yield np.minimum(ids[i], other), np.maximum(ids[i], other)
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_regions(ids: np.ndarray, groups: np.ndarray, labels: np.ndarray, sketches: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for left, right in region_pairs(labels, sketches):
+            apart = groups[left] != groups[right]
+            left, right = left[apart], right[apart]
+            near = _alike(sketches[left], sketches[right], similarity)
+            one, other = ids[left[near]], ids[right[near]]
+            yield pa.RecordBatch.from_pydict({"a": np.minimum(one, other), "b": np.maximum(one, other)})
+
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in itertools.chain(batches, [None]):
             if batch is not None:
                 if not batch.num_rows:
                     continue
-                own = [batch.column(i).to_numpy() for i in range(6)] + [_bytes(batch.column(6), SKETCHED // 2)]
+                labels = np.concatenate([batch.column(3).to_numpy().astype(">i4").view(np.uint8).reshape(-1, 4), _bytes(batch.column(4), 4 * DEPTH)], axis=1)
+                own = [batch.column(0).to_numpy(), batch.column(1).to_numpy(), labels, _bytes(batch.column(2), SKETCHED // 2)]
                 held = own if held is None else [np.concatenate(x) for x in zip(held, own, strict=True)]
             if held is None:
                 return
-            run, low, high = held[:3]
-            starts = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])])
-            bounds = [*starts.tolist(), len(run)] if batch is None else starts.tolist()  # the last cell may go on
-            for start, end in itertools.pairwise(bounds):
-                # Of two different blocks one may be empty; the other is compared in a cell of its own.
-                if low[start] == high[start] or held[3][start:end].min() < held[3][start:end].max():
-                    for a, b in of_cell(*[x[start:end] for x in held[3:]]):
-                        yield pa.RecordBatch.from_pydict({"a": a, "b": b})
-            held = [x[bounds[-1] :] for x in held]
+            # The last region may go on in the next batch.
+            starts = held[2][:, : 4 * (MIN_DEPTH + 1)]
+            changes = np.flatnonzero((starts[1:] != starts[:-1]).any(axis=1))
+            end = len(starts) if batch is None else int(changes[-1]) + 1 if len(changes) else 0
+            if end:
+                ids, groups, labels, sketches = (x[:end] for x in held)
+                tree_starts = np.flatnonzero(np.r_[True, (labels[1:, :4] != labels[:-1, :4]).any(axis=1)])
+                for start, stop in itertools.pairwise([*tree_starts.tolist(), end]):
+                    yield from of_regions(ids[start:stop], groups[start:stop], labels[start:stop, 4:], sketches[start:stop])
+                held = [x[end:] for x in held]
 
-    return cells.mapInArrow(compared, "a long, b long").distinct()
+    return ordered.mapInArrow(searched, "a long, b long").distinct()
 
 
 @lru_cache(maxsize=512)
@@ -235,7 +207,7 @@ def links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataF
     """The (a, b) of `pairs` whose shingle sets share `percent` of their union or more."""
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             alike = []
             for left, right in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 one, other = _remembered(left, width), _remembered(right, width)
@@ -248,54 +220,6 @@ def links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataF
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(linked, "a long, b long")
 
 
-def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link every node of a partition to the smallest one it reaches within the partition."""
-    root: dict[int, int] = {}
-
-    def find(node: int) -> int:
-        while (above := root.setdefault(node, node)) != node:
-            root[node] = root[above]
-            node = above
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            low, high = sorted((find(a), find(b)))
-            root[high] = low
-    nodes = [node for node in root if find(node) != node]
-    yield pa.RecordBatch.from_pydict({"a": pa.array(map(find, nodes), pa.int64()), "b": pa.array(nodes, pa.int64())})
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """(doc_id, component_id) of every node that is not its component's smallest.
-
-    Each round links all neighbours of a node to the smallest of them, first the larger
-    ones, then the others, until nothing changes: every edge then leads to the smallest.
-    """
-
-    def star(edges: DataFrame, larger: bool) -> DataFrame:
-        both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-        joined = both.join(least, "a")
-        moved = joined.where("b > a" if larger else "b < a").select(F.col("least").alias("a"), "b")
-        if not larger:
-            moved = moved.union(least.select(F.col("least").alias("a"), F.col("a").alias("b")))
-        return moved.where("a <> b").distinct()
-
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-
-    edges = written(edges.mapInArrow(_contracted, "a long, b long"), "component-edges")
-    before = state(edges)
-    while before[0]:
-        edges = written(star(star(edges, larger=True), larger=False), "component-edges")
-        after = state(edges)
-        if after == before:
-            break
-        before = after
-    return edges.select(F.col("b").alias("doc_id"), F.col("a").alias("component_id"))
-
-
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id): groups of documents linked by similar shingle sets.
 
@@ -309,21 +233,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("doc_id"), F.first("labels").alias("labels"), F.first("sketch").alias("sketch")
     )
     nodes = written(nodes, "near-nodes")
-    places = written(_places(nodes), "near-places")
 
     def linked(pairs: DataFrame) -> DataFrame:
+        pairs = written(pairs, "near-pairs")
         wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-wanted")
         if wanted.count() <= BROADCAST_IDS:  # else both sides are shuffled
             wanted = F.broadcast(wanted)
         texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        return links(pairs, written(texts, "near-texts"), width, percent)
-
-    similarity = percent / 100
-    first = adjacent_pairs(nodes, similarity).union(central_pairs(places, nodes, similarity)).distinct()
-    found = components(linked(written(first, "near-pairs")))
-    # Pairs within a group so far can add nothing; all others of a run are compared too.
-    more = linked(written(crossing_pairs(places, nodes, found, similarity), "near-pairs"))
-    found = components(more.union(found.select(F.col("component_id").alias("a"), F.col("doc_id").alias("b"))))
+        return written(links(pairs, written(texts, "near-texts"), width, percent), "near-links")
+
+    # A few trees connect most of each group. Then only pairs that are still in different groups count.
+    edges = linked(candidates(nodes.withColumn("group", F.col("doc_id")), range(FIRST_TREES), percent / 100))
+    found = written(linked_components(edges), "near-components").toDF("doc_id", "component_id")
+    grouped = nodes.join(found, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id"))
+    more = linked(candidates(grouped, range(TREES), percent / 100))
+    together = more.union(found.select(F.col("component_id").alias("a"), F.col("doc_id").alias("b")))
+    found = linked_components(together).toDF("doc_id", "component_id")
 
     groups = (
         nodes.select("digest", "doc_id")

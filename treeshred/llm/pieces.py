@@ -1,8 +1,11 @@
 """Encode texts with a SentencePiece BPE model under seeded merge dropout, and decode them.
 
 Encoding merges neighbouring symbols, best merge first, from an agenda. With dropout a
-candidate is skipped if a hash of seed, text, word position and place says so. Every
+candidate is skipped if a hash of seed, document, word position and place says so. Every
 occurrence of a word is thus drawn anew, and all segmentations decode to the same text.
+
+Which merges are skipped settles the ids of a word. So workers remember them for each
+word and set of skipped merges, and run the agenda only for sets not met before.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import itertools
 import os
 import re
 import zlib
-from collections import Counter
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -30,11 +33,11 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _SPANS_PART = re.compile(f"\n|[{_LETTERS}][.,;:!?]")
 _PART = re.compile(f"\n|{SPACE}*[{_LETTERS}]+(?=[.,;:!?\n])|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 
-#: Words whose segmentation without dropout a worker remembers.
-_REMEMBERED = 150_000
-#: Words up to this length are segmented side by side, longer ones one at a time.
-_SHORT = 40
-_AT_ONCE = 4000
+#: Segmentations that a worker remembers, and the longest words that it remembers any of.
+_REMEMBERED = 400_000
+_LONGEST = 40
+#: Words that are segmented side by side.
+_AT_ONCE = 8000
 
 
 class Vocabulary:
@@ -76,6 +79,9 @@ class Vocabulary:
         )
         self.pairs, self.pair_ranks = np.array(pairs, np.int64).reshape(-1, 2).T.copy()
 
+        singles = "".join(map(re.escape, (piece for piece in self.ids if len(piece) == 1)))
+        self.is_short = re.compile(f"[{singles}]{{1,{_LONGEST}}}").fullmatch
+
     def raw(self, text: str) -> list[int]:
         """`text` byte by byte."""
         return [self.byte_ids[byte] for byte in text.replace(_SIGN, SPACE).encode("utf-8", "surrogatepass")]
@@ -85,35 +91,30 @@ def _place(start, middle, end):
     return start * 0x9E3779B1 + middle * 0x85EBCA77 + end * 0xC2B2AE3D & 0xFFFFFFFF
 
 
-def _draw(key, start, middle, end):
-    """A 32-bit hash of one candidate merge, or of each in arrays of 64-bit integers."""
-    return _mixed(key + _place(start, middle, end))
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Hashes of 32-bit integers."""
+    x = (x ^ x >> np.uint32(15)) * np.uint32(0x2C1B3C6D)
+    x = (x ^ x >> np.uint32(12)) * np.uint32(0x297A2D39)
+    return x ^ x >> np.uint32(15)
 
 
-def _mixed(x):
-    x = x & 0xFFFFFFFF
-    x = ((x ^ x >> 15) * 0x2C1B3C6D) & 0xFFFFFFFF
-    x = ((x ^ x >> 12) * 0x297A2D39) & 0xFFFFFFFF
-    return x ^ x >> 15
+def _draw(key: int, place: int) -> int:
+    """The 32-bit hash that decides about one candidate merge of the word with this key."""
+    return int(_mixed(np.array([key + place & 0xFFFFFFFF], np.uint32))[0])
 
 
-def segment(word: str, vocabulary: Vocabulary, key: int, dropout: float, merged: list | None = None) -> list[int]:
-    """The ids of one word. Each candidate merge is skipped with probability `dropout`.
-
-    The merges made are added to `merged` as start, middle and end.
-    """
-    ranks, size, below = vocabulary.ranks, len(word), int(dropout * 2**32)
+def segment(word: str, vocabulary: Vocabulary, skipped: Callable[[int], bool]) -> list[int]:
+    """The ids of one word without the merges whose place is `skipped`."""
+    ranks, size = vocabulary.ranks, len(word)
     end_of = list(range(1, size + 1))  # of the symbol that starts here; 0 inside a symbol
     start_of = list(range(-1, size))  # of the symbol that ends here
     agenda = [(ranks[word[i : i + 2]], i, i + 1, i + 2) for i in range(size - 1) if word[i : i + 2] in ranks]
     heapify(agenda)
     while agenda:
         _, start, middle, end = heappop(agenda)
-        if end_of[start] != middle or end_of[middle] != end or (below and _draw(key, start, middle, end) < below):
+        if end_of[start] != middle or end_of[middle] != end or skipped(_place(start, middle, end)):
             continue
         end_of[start], end_of[middle], start_of[end] = end, 0, start
-        if merged is not None:
-            merged.append((start, middle, end))
         if end < size and (rank := ranks.get(word[start : end_of[end]])) is not None:
             heappush(agenda, (rank, start, end, end_of[end]))
         if start and (rank := ranks.get(word[start_of[start] : end])) is not None:
@@ -126,31 +127,35 @@ def segment(word: str, vocabulary: Vocabulary, key: int, dropout: float, merged:
     return ids
 
 
-def segment_short(words: list[str], vocabulary: Vocabulary, keys: np.ndarray, dropout: float) -> list[bytes]:
-    """segment() for many words whose characters are all pieces; the ids as 32-bit integers.
+def segment_short(words: list[str], vocabulary: Vocabulary, skipped: list[frozenset[int]]) -> tuple[np.ndarray, ...]:
+    """segment() for many words whose characters are all pieces, side by side.
 
-    The agenda is a row of ranks for each word, of which every step takes the best.
+    Returns the ids of all words one after the other, how many each has, then the places
+    of the merges made and how many each word has of those. The agenda is a row of ranks
+    for each word, of which every step takes the best.
     """
-    none, below = len(vocabulary.ranks), int(dropout * 2**32)
-    width = max(map(len, words)) + 1
+    none, width = len(vocabulary.ranks), max(map(len, words)) + 1
     points = np.frombuffer("".join(word.ljust(width, "\0") for word in words).encode("utf-32-le"), "<u4")
     symbols = vocabulary.id_of_char[points].reshape(-1, width)
     sizes = np.array([len(word) for word in words])
+    most = max(map(len, skipped))
+    never = np.array([[*places, *[-1] * (most - len(places))] for places in skipped], np.int64).reshape(len(words), most)
     columns = np.arange(width)
     starts = np.minimum(columns, sizes[:, None])  # first character of each symbol; the word's end after the last
     results, rows = symbols.copy(), np.arange(len(words))
+    merged_rows, merged_places = [np.zeros(0, int)], [np.zeros(0, np.int64)]
 
-    def ranks(left, right, start, middle, end, key):
+    def ranks(left, right, start, middle, end, never):
         pair = left.astype(np.int64) << 32 | right
         place = np.minimum(np.searchsorted(vocabulary.pairs, pair), len(vocabulary.pairs) - 1)
         merges = (vocabulary.pairs[place] == pair) & (middle < end)
-        if below:
-            merges &= _draw(key, start, middle, end) >= below
+        for i in range(most):
+            merges &= _place(start, middle, end) != never[..., i]
         return np.where(merges, vocabulary.pair_ranks[place], none)
 
     agenda = np.full(symbols.shape, none)
     if width > 2:
-        agenda[:, :-2] = ranks(symbols[:, :-2], symbols[:, 1:-1], starts[:, :-2], starts[:, 1:-1], starts[:, 2:], keys[:, None])
+        agenda[:, :-2] = ranks(symbols[:, :-2], symbols[:, 1:-1], starts[:, :-2], starts[:, 1:-1], starts[:, 2:], never[:, None])
     while len(rows):
         at = agenda.argmin(axis=1)
         best = agenda[np.arange(len(rows)), at]
@@ -158,10 +163,12 @@ def segment_short(words: list[str], vocabulary: Vocabulary, keys: np.ndarray, dr
         if not more.all():
             results[rows[~more]] = symbols[~more]
             sizes[rows[~more]] = (starts[~more] < sizes[rows[~more], None]).sum(axis=1)
-            rows, keys, at, best = rows[more], keys[more], at[more], best[more]
+            rows, never, at, best = rows[more], never[more], at[more], best[more]
             symbols, starts, agenda = symbols[more], starts[more], agenda[more]
-        # What stands right of the merged pair moves one place to the left.
         each = np.arange(len(rows))
+        merged_rows.append(rows)
+        merged_places.append(_place(starts[each, at], starts[each, at + 1], starts[each, at + 2]))
+        # What stands right of the merged pair moves one place to the left.
         moved = np.minimum(columns + (columns > at[:, None]), width - 1)
         symbols, starts, agenda = (np.take_along_axis(x, moved, axis=1) for x in (symbols, starts, agenda))
         symbols[each, at] = vocabulary.id_of_rank[best]
@@ -169,75 +176,128 @@ def segment_short(words: list[str], vocabulary: Vocabulary, keys: np.ndarray, dr
             own = np.flatnonzero((place >= 0) & (place < width - 2))
             i = place[own]
             agenda[own, i] = ranks(
-                symbols[own, i], symbols[own, i + 1], starts[own, i], starts[own, i + 1], starts[own, i + 2], keys[own]
+                symbols[own, i], symbols[own, i + 1], starts[own, i], starts[own, i + 1], starts[own, i + 2], never[own]
             )
-    content = results[columns < sizes[:, None]].astype("<i4").tobytes()
-    ends = (4 * np.cumsum(sizes)).tolist()
-    return [content[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+    merged, places = np.concatenate(merged_rows), np.concatenate(merged_places)
+    order = np.argsort(merged, kind="stable")
+    return results[columns < sizes[:, None]], sizes, places[order], np.bincount(merged, minlength=len(words))
+
+
+class _Rows:
+    """Rows of numbers of different lengths, in one array that grows."""
+
+    def __init__(self, kind: type):
+        self.values, self.bounds, self.size = np.empty(1024, kind), np.zeros(1024, np.int64), 0
+
+    def extend(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        """Add rows of these sizes, whose numbers follow each other in `values`."""
+        start, size = self.bounds[self.size], self.size + len(sizes)
+        if start + len(values) > len(self.values):
+            self.values = np.concatenate([self.values, np.empty(max(len(values), len(self.values)), self.values.dtype)])
+        if size >= len(self.bounds):
+            self.bounds = np.concatenate([self.bounds, np.zeros(max(len(sizes), len(self.bounds)), np.int64)])
+        self.values[start : start + len(values)] = values
+        self.bounds[self.size + 1 : size + 1] = start + np.cumsum(sizes)
+        self.size = size
+
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of `rows`, one after the other, and how many each has."""
+        starts = self.bounds[rows]
+        sizes = self.bounds[rows + 1] - starts
+        before = np.cumsum(sizes) - sizes
+        return self.values[np.repeat(starts - before, sizes) + np.arange(sizes.sum())], sizes
 
 
 class Codec:
     """Encodes and decodes texts with one model, seed and dropout."""
 
     def __init__(self, model_file: str, seed: int, dropout: float):
-        self.vocabulary, self.seed, self.dropout = Vocabulary(model_file), seed, dropout
-        self.known: dict[str, tuple[bytes, bytes]] = {}
-
-    def _learn(self, words: set[str]) -> set[str]:
-        """Segment the `words` not known yet without dropout, keep their merges too, and return them."""
-        fresh = words.difference(self.known)
-        for word in fresh:
-            merged: list[tuple[int, int, int]] = []
-            ids = segment(word, self.vocabulary, 0, 0.0, merged)
-            self.known[word] = np.array(ids, "<i4").tobytes(), np.array([_place(*m) for m in merged], np.int64).tobytes()
-        return fresh
-
-    def _dropped(self, words: list[str], keys: np.ndarray) -> list[bytes]:
-        """The ids of each word under dropout with its own key."""
-        found = [b""] * len(words)
-        short = []
-        for i, word in enumerate(words):
-            if len(word) <= _SHORT and all(char in self.vocabulary.ids for char in word):
-                short.append(i)
-            else:
-                found[i] = np.array(segment(word, self.vocabulary, int(keys[i]), self.dropout), "<i4").tobytes()
-        short.sort(key=lambda i: len(words[i]))
-        for start in range(0, len(short), _AT_ONCE):
-            part = short[start : start + _AT_ONCE]
-            for i, ids in zip(part, segment_short([words[i] for i in part], self.vocabulary, keys[part], self.dropout), strict=True):
-                found[i] = ids
-        return found
-
-    def encode(self, texts: list[str], seen: Counter[int] | None = None) -> list[np.ndarray]:
-        """The ids of each text. `seen` counts texts, so that a repeated one is drawn anew."""
-        seen = Counter() if seen is None else seen
-        words, starts = [], [0]
-        keys = []
+        self.vocabulary, self.seed, self.below = Vocabulary(model_file), seed, int(dropout * 2**32)
+        self._start()
+
+    def _start(self) -> None:
+        self.ids, self.merges = _Rows(np.int32), _Rows(np.uint32)
+        self.made_of: list[tuple[str, frozenset[int]]] = []
+        #: The segmentation without skipped merges of each word.
+        self.words: dict[str, int] = {}
+        #: What a segmentation becomes if the merge at a place is skipped as well.
+        self.without: dict[tuple[int, int], int] = {}
+
+    def _remember(self, wanted: list[tuple[str, frozenset[int]]]) -> range:
+        """Segment words without the merges at some places; returns their new numbers in the order of `wanted`."""
+        first = len(self.made_of)
+        for start in range(0, len(wanted), _AT_ONCE):
+            words, skipped = map(list, zip(*wanted[start : start + _AT_ONCE], strict=True))
+            ids, sizes, merges, counts = segment_short(words, self.vocabulary, skipped)
+            self.ids.extend(ids, sizes)
+            self.merges.extend(merges, counts)
+        self.made_of += wanted
+        return range(first, len(self.made_of))
+
+    def _learn(self, words: set[str]) -> None:
+        """Segment new words, but for long ones and those with characters that are no pieces."""
+        fresh = sorted(words.difference(self.words), key=len)
+        short = list(filter(self.vocabulary.is_short, fresh))
+        self.words.update(zip(short, self._remember([(word, frozenset()) for word in short]), strict=True))
+
+    def _skipping(self, steps: list[tuple[int, int]]) -> list[int]:
+        """The segmentations that (number, place of a merge to skip as well) lead to."""
+        fresh = sorted(set(steps).difference(self.without), key=lambda step: len(self.made_of[step[0]][0]))
+        made_of = [self.made_of[number] for number, _ in fresh]
+        wanted = [(word, skipped | {place}) for (word, skipped), (_, place) in zip(made_of, fresh, strict=True)]
+        self.without.update(zip(fresh, self._remember(wanted), strict=True))
+        return [self.without[step] for step in steps]
+
+    def encode(self, texts: Sequence[str], names: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text. Draws depend on the text's name and the place in it alone."""
+        remembered = len(self.made_of)
+        words: list[str] = []
+        sizes = []
         for text in texts:
             # A space sign of the text itself becomes _SIGN, or it would come back as a space.
-            spaced = (" " + text).replace(SPACE, _SIGN).replace(" ", SPACE) if text else ""
-            own = self.vocabulary.split(spaced)
-            name = zlib.crc32(text.encode("utf-8", "surrogatepass"), self.seed & 0xFFFFFFFF)
-            key = zlib.crc32(seen[name].to_bytes(8, "little"), name)
-            seen[name] += 1
-            keys.append(_mixed(key + _mixed(np.arange(1, len(own) + 1, dtype=np.int64) * 0x9E3779B1)))
+            own = self.vocabulary.split((" " + text).replace(SPACE, _SIGN).replace(" ", SPACE)) if text else []
             words += own
-            starts.append(len(words))
-        fresh = self._learn(set(words))
-        known = [self.known[word] for word in words]
-        ids = [own for own, _ in known]
-        if self.dropout and words:
-            # A word none of whose merges is skipped has the segmentation that is remembered.
-            key = np.concatenate(keys)
-            word_of = np.repeat(np.arange(len(words)), [len(merges) // 8 for _, merges in known])
-            merges = np.frombuffer(b"".join(merges for _, merges in known), np.int64)
-            changed = np.unique(word_of[_mixed(key[word_of] + merges) < int(self.dropout * 2**32)])
-            for i, own in zip(changed.tolist(), self._dropped([words[i] for i in changed], key[changed]), strict=True):
-                ids[i] = own
-        if len(self.known) > _REMEMBERED:  # The words seen first are the most frequent; keep those.
-            for word in fresh:
-                del self.known[word]
-        return [np.frombuffer(b"".join(ids[start:end]), "<i4") for start, end in itertools.pairwise(starts)]
+            sizes.append(len(own))
+        ends = np.cumsum(sizes, dtype=np.int64)
+        text_keys = np.array([zlib.crc32(name.encode(), self.seed & 0xFFFFFFFF) for name in names], np.uint32)
+        places = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
+        keys = _mixed(np.repeat(text_keys, sizes) + _mixed((places.astype(np.uint32) + np.uint32(1)) * np.uint32(0x9E3779B1)))
+        self._learn(set(words))
+        numbers = np.fromiter(map(self.words.get, words, itertools.repeat(-1)), np.int64, len(words))
+        drawn = np.flatnonzero(numbers >= 0) if self.below else np.zeros(0, np.int64)
+        while len(drawn):
+            # The first skipped merge of a word leads to another segmentation, whose later merges are drawn next.
+            merges, counts = self.merges.take(numbers[drawn])
+            hits = np.flatnonzero(_mixed(np.repeat(keys[drawn], counts) + merges) < self.below)
+            owners, first = np.unique(np.repeat(np.arange(len(drawn)), counts)[hits], return_index=True)
+            drawn = drawn[owners]
+            numbers[drawn] = self._skipping(list(zip(numbers[drawn].tolist(), merges[hits[first]].tolist(), strict=True)))
+        kept, counts = numbers >= 0, np.zeros(len(words), np.int64)
+        ids, counts[kept] = self.ids.take(numbers[kept])
+        if not kept.all():
+            bounds = np.concatenate([[0], np.cumsum(counts)])
+            parts, at = [], 0
+            for i in np.flatnonzero(~kept).tolist():
+                key = int(keys[i])
+                own = segment(words[i], self.vocabulary, lambda place, key=key: bool(self.below) and _draw(key, place) < self.below)
+                parts += [ids[at : bounds[i]], np.array(own, np.int32)]
+                at, counts[i] = bounds[i], len(own)
+            ids = np.concatenate([*parts, ids[at:]])
+        if len(self.made_of) > _REMEMBERED:  # Those seen first are the most frequent; keep them.
+            self._forget(max(remembered, _REMEMBERED // 2))
+        bounds = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], ends])]
+        return [ids[start:end] for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+
+    def _forget(self, first: int) -> None:
+        """Drop the segmentations from number `first` on, and words that have none."""
+        for word, skipped in self.made_of[first:]:
+            if not skipped:
+                del self.words[word]
+        for step in list(itertools.islice(reversed(self.without), len(self.made_of) - first)):
+            if self.without[step] >= first:
+                del self.without[step]
+        del self.made_of[first:]
+        self.ids.size = self.merges.size = first
 
     def decode(self, ids: np.ndarray) -> str:
         content = b"".join(map(self.vocabulary.content.__getitem__, ids.tolist()))
@@ -249,21 +309,21 @@ def codec(model_file: str, seed: int = 0, dropout: float = 0.1) -> Codec:
     return Codec(model_file, seed, dropout)
 
 
-def encode(docs: DataFrame, model_file: str, seed: int = 0, dropout: float = 0.1) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, seed: int = 0, dropout: float = 0.1, copy: str | None = None) -> DataFrame:
     """`docs` plus piece_ids, the ids of `text`; null for a null text, none for an empty one.
 
-    A dropout of 0 gives the model's own segmentation. A new column whose name `docs`
-    already uses gets an underscore at its end.
+    Draws depend on the seed, doc_id and the column `copy`, so that any partitioning gives
+    the same ids; rows that repeat both are drawn alike. A dropout of 0 gives the model's
+    own segmentation. A new column whose name `docs` already uses gets an underscore at
+    its end.
     """
 
-    seen: Counter[int] = Counter()
-
-    def encoded(texts: list[str | None]) -> list[list]:
+    def encoded(texts: list[str | None], *names: list) -> list[list]:
         own = codec(model_file, seed, dropout)
-        found = own.encode([text or "" for text in texts], seen)
+        found = own.encode([text or "" for text in texts], [":".join(map(str, name)) for name in zip(*names, strict=True)])
         return [[None if text is None else ids for text, ids in zip(texts, found, strict=True)]]
 
-    return add_from_text(docs, {"piece_ids": "array<int>"}, encoded)
+    return add_from_text(docs, {"piece_ids": "array<int>"}, encoded, "text", "doc_id", *([copy] if copy else []))
 
 
 def decode(tokens: DataFrame, model_file: str, column: str = "piece_ids") -> DataFrame:
@@ -276,19 +336,23 @@ def decode(tokens: DataFrame, model_file: str, column: str = "piece_ids") -> Dat
     return add_from_text(tokens, {"decoded": "string"}, decoded, column)
 
 
-def encode_and_verify(docs: DataFrame, model_file: str, seed: int = 0, dropout: float = 0.1) -> DataFrame:
-    """(doc_id, n_pieces, piece_ids, lossless): ids of every text, and whether they decode to it."""
+def encode_and_verify(
+    docs: DataFrame, model_file: str, seed: int = 0, dropout: float = 0.1, copy: str | None = None
+) -> DataFrame:
+    """(doc_id, n_pieces, piece_ids, lossless): ids of every text, and whether they decode to it.
 
-    seen: Counter[int] = Counter()
+    See encode() for the draws. Further columns of `docs` are left out.
+    """
 
-    def verified(texts: list[str | None]) -> list[list]:
+    def verified(texts: list[str | None], *names: list) -> list[list]:
         own = codec(model_file, seed, dropout)
-        found = own.encode([text or "" for text in texts], seen)
+        found = own.encode([text or "" for text in texts], [":".join(map(str, name)) for name in zip(*names, strict=True)])
         ids = [None if text is None else ids for text, ids in zip(texts, found, strict=True)]
         return [list(map(len, found)), ids, [own.decode(ids) == (text or "") for text, ids in zip(texts, found, strict=True)]]
 
+    keys = ["doc_id", *([copy] if copy else [])]
     added = {"n_pieces": "long", "piece_ids": "array<int>", "lossless": "boolean"}
-    return add_from_text(docs.select("doc_id", "text"), added, verified).drop("text")
+    return add_from_text(docs.select("text", *keys), added, verified, "text", *keys).select("doc_id", *added)
 
 
 def piece_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
