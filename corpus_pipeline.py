@@ -8,18 +8,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from treeshred.llm import language, line_dedup, mixing, near_dedup, pieces
-from treeshred.llm.common import written
+from treeshred.llm.common import unused
+from treeshred.sinks.locations import written
 from treeshred.sources.tables import read_table
 
+#: Phrases for each character from which on a text counts as written in no learned language.
+FOREIGN = 0.55
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, such as empty ones and bare numbers."""
+    """Drop documents without a recognisable language, such as empty ones, bare numbers and random letters."""
     found = language.identify(docs, docs.select("doc_id", "text", "lang"))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    predicted, _, phrase_rate = found.columns[-3:]
+    return found.where((F.col(predicted) != language.UNKNOWN) & (F.col(phrase_rate) <= FOREIGN)).select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,8 +44,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode each document with merge dropout and check that it decodes to its text."""
-    return pieces.encode_and_verify(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Encode each document with merge dropout and check that it decodes to its text.
+
+    Repeated documents are numbered first, so that each copy is segmented in its own way.
+    """
+    copy = unused(docs, "copy")
+    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    numbered = docs.withColumn(copy, F.row_number().over(copies))
+    return pieces.encode_and_verify(numbered, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), copy=copy)
 
 
 STAGES = [
