@@ -22,7 +22,6 @@ def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = [(100 - i, text) for i, text in enumerate(ODD)]
     folder = fresh_folder(spark, "test-tokens")
     token_files.write_token_files(token_files.tokenize(spark.createDataFrame(rows, "doc_id long, text string"), path("byte_bpe_50k.json"), 2), folder)

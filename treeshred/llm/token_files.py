@@ -48,8 +48,8 @@ def _encoder(path: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    special = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    return tokenizer, re.compile("|".join(special) or r"\b\B"), {}
 
 
 def _encode_words(tokenizer, words: list[str], id_type: str) -> dict[str, bytes]:
@@ -68,10 +68,15 @@ def _encode_words(tokenizer, words: list[str], id_type: str) -> dict[str, bytes]
 def encode_texts(path: str, texts: list[str | None], end_id: int, id_type: str) -> list[bytes]:
     """The ids of each text and `end_id` as integers of `id_type`.
 
-    Words repeat, so each is encoded once and remembered while there is room.
+    Words repeat, so each is encoded once and remembered while there is room. Texts that
+    hold one of the tokenizer's special tokens are encoded whole.
     """
-    tokenizer, known = _encoder(path)
-    words = [(_SPACED if _SPACES.search(text) else _PART).findall(text) if text else [] for text in texts]
+    tokenizer, special, known = _encoder(path)
+
+    def split(text: str) -> list[str]:
+        return [text] if special.search(text) else (_SPACED if _SPACES.search(text) else _PART).findall(text)
+
+    words = [split(text) if text else [] for text in texts]
     fresh = list(set().union(*words).difference(known))
     known.update(_encode_words(tokenizer, fresh, id_type))
     end = array(id_type, [end_id]).tobytes()
