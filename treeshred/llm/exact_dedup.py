@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeshred.llm.common import documents, unused
+from treeshred.sinks.locations import written
 
 #: Parts into which the copies of one text are dealt before the last merge.
 SALTS = 16
@@ -50,7 +51,8 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     keep_id, size, kept, sha, key = (
         unused(docs, name) for name in ("keep_id", "group_size", "kept", "text_sha256", "digest")
     )
-    groups = distinct_texts(docs.select("doc_id", "text")).toDF(key, keep_id, size)
+    # Read from files, the groups are free to be dealt anew where many rows share a digest.
+    groups = written(distinct_texts(docs.select("doc_id", "text")), "exact-groups").toDF(key, keep_id, size)
     own = docs.withColumn(key, F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)))
     return own.join(groups, key).select(
         *[F.col(f"`{c}`") for c in docs.columns],
