@@ -1,6 +1,7 @@
 """Licences, quality, language and page text on small made-up texts."""
 
 import random
+import re
 
 from treeshred.llm import html_text, language, licenses, quality
 
@@ -65,10 +66,46 @@ def test_quality_figures_and_line_rules(spark):
     prose = " ".join(f"word{i}" for i in range(60)) + "."
     rows = [(1, prose, 5.0), (2, prose + "\nHome | News | Sport | Contact", 5.0), (3, None, 5.0), (4, prose.replace(" ", "%%% "), 5.0), (5, "short", None)]
     found = {r.doc_id: r for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lost double")).collect()}
-    assert [found[i].kept for i in range(1, 6)] == [True, False if found[2].lost_ > 0.3 else True, False, False, False]
+    assert [found[i].kept for i in range(1, 6)] == [True, True, False, False, False] and 0 < found[2].lost_ < 0.1
     assert found[2].clean_text == prose and found[3].base_failed and not found[4].base_failed
 
 
+def test_junk_lines_of_other_forms():
+    menu = ["Home", "News", "", "Sport", "Contact us"]
+    prose = ["A sentence about something.", "Short one.", "Heading", "And more, with an end."]
+    assert quality.line_faults(menu) == ["navigation", "navigation", None, "navigation", "navigation"]
+    assert quality.line_faults([*prose, *menu[:3]]) == [None] * 7
+    assert quality.line_faults([*menu, prose[0], ""])[-2:] == [None, None]
+    assert quality.line_fault("BUY NOW CHEAP WATCHES ONLINE") == "punctuation"
+    assert quality.line_fault("NASA and ESA agree on a date") is None
+    assert quality.line_fault("=== a --- b ===") == "punctuation"
+    assert quality.line_fault("cheap shoes discount " * 12) == "punctuation"
+    assert quality.line_fault("cheap shoes, discount " * 12) is None
+    assert quality.line_faults([]) == [] and quality.clean_text("") == ("", 0.0)
+
+
+def repeated_words(words):
+    """How many words lie in a three-word window that occurs twice, by comparing all windows."""
+    starts = range(len(words) - 2)
+    twice = [i for i in starts if any(words[i : i + 3] == words[j : j + 3] for j in starts if j != i)]
+    return len({at for i in twice for at in (i, i + 1, i + 2)})
+
+
+def test_quality_figures_equal_brute_force():
+    random.seed(3)
+    for size in range(40):
+        text = "".join(random.choices(["a", "b", "#", " ", " ", "\n", "\t", "\u00a0", "<x> "], k=size * 3))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = text.split("\n")
+        assert quality.text_figures(text) == {
+            "n_words": len(words),
+            "word_chars": sum(map(len, words)),
+            "n_symbols": sum(text.count(c) for c in "#*$%&|<>"),
+            "n_dup_lines": sum(line in lines[:i] and bool(re.search(r"[^\x20\x09-\x0D]", line)) for i, line in enumerate(lines)),
+            "n_repeat_words": repeated_words(words),
+        }
+
+
 def test_cross_parsing_counts_longest_matches():
     random.seed(1)
     learned = "".join(random.choices("abc ", k=300))

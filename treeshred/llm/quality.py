@@ -24,26 +24,56 @@ SHORT_LINE = 30
 
 #: A word that ends in two or more marks which no sentence ends in, as in "word%%%" or "WORD!!".
 _NOISY_WORD = re.compile(r"(?:[#*$%&|<>~^=_+\\]{2,}|!{2,})[\x20\x09-\x0D]|(?:[#*$%&|<>~^=_+\\]{2,}|!{2,})$")
+_MARK = re.compile(r"[!-/:-@\[-`{-~]")
+#: Marks of which a sentence has at least one, and those that may end a line of prose.
+_SENTENCE_MARK = re.compile(r"[.!?…:;,।。！？、،؟]")
+_LINE_ENDS = tuple(".!?…:;,।。！？、،؟\"'”’»)")
+#: Lines of at most MENU_WORDS words without such an end are menu items where MENU_LINES or more follow each other.
+MENU_WORDS = 4
+MENU_LINES = 4
 _SEPARATOR = re.compile(r"(?:^|[\x20\x09-\x0D])(?:[|>/\\~]|»|›|·|•|::|--)(?=[\x20\x09-\x0D]|$)")
 
 
 def line_fault(line: str) -> str | None:
-    """The first rule that `line` breaks: punctuation, navigation or boilerplate; else None.
+    """The first rule that `line` breaks by itself: punctuation, navigation or boilerplate; else None.
 
-    punctuation: a quarter of its words end in runs of marks that sentences don't end in.
+    punctuation: a quarter of its words end in runs of marks that sentences don't end in,
+    or more than half of its characters are marks, or three quarters of its words, five at
+    least, are in capitals, or it has more than SHORT_LINE words and no mark of a sentence.
     navigation: at least three separators, one for every four words or more.
     boilerplate: a short line with a phrase that pages repeat around their content.
     """
-    words = len(line.encode("utf-8", "surrogatepass").split())
+    found = line.split()
+    words = len(found)
     if not words:
         return None
     if 4 * len(_NOISY_WORD.findall(line)) >= words:
         return "punctuation"
     if (marks := len(_SEPARATOR.findall(line))) >= 3 and 4 * marks >= words - marks:
         return "navigation"
-    if words <= SHORT_LINE and BOILERPLATE.search(line):
-        return "boilerplate"
-    return None
+    if 2 * len(_MARK.findall(line)) > sum(map(len, found)) or sum(map(str.isupper, found)) >= max(5, 0.75 * words):
+        return "punctuation"
+    if words > SHORT_LINE:
+        return None if _SENTENCE_MARK.search(line) else "punctuation"
+    return "boilerplate" if BOILERPLATE.search(line) else None
+
+
+def line_faults(lines: list[str]) -> list[str | None]:
+    """The fault of each line, where runs of very short lines without an end count as navigation."""
+    faults = [line_fault(line) for line in lines]
+    run: list[int] = []
+    for at, line in enumerate([*lines, "."]):  # the last one ends an open run
+        text = line.strip()
+        if not text:
+            continue
+        if not text.endswith(_LINE_ENDS) and len(text.split(None, MENU_WORDS)) <= MENU_WORDS:
+            run.append(at)
+            continue
+        if len(run) >= MENU_LINES:
+            for item in run:
+                faults[item] = faults[item] or "navigation"
+        run = []
+    return faults
 
 
 def text_figures(text: str) -> dict[str, int]:
@@ -76,7 +106,7 @@ def text_figures(text: str) -> dict[str, int]:
 def clean_text(text: str) -> tuple[str, float]:
     """`text` without the lines that break a rule, and the share of its characters they held."""
     lines = text.split("\n")
-    kept = [line for line in lines if line_fault(line) is None]
+    kept = [line for line, fault in zip(lines, line_faults(lines), strict=True) if fault is None]
     lost = sum(map(len, lines)) - sum(map(len, kept))
     return "\n".join(kept), lost / max(1, sum(map(len, lines)))
 
