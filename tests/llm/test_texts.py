@@ -40,6 +40,12 @@ def test_licenses_are_found_with_and_without_prefilters(spark, monkeypatch):
         "SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
         "SPDX-License-Identifier: MIT OR Apache-2.0": ["mit", "apache-2.0"],
         "SPDX-License-Identifier: Own-1": ["spdx"],
+        "SPDX-License-Identifier: Apache-2.0\nWritten for Stanford and MIT students.": ["apache-2.0"],
+        "SPDX-License-Identifier: Apache-2.0 for Stanford and MIT": ["apache-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-only WITH GPL-3.0-linking-exception": ["gpl-2.0"],
+        f"SPDX-License-Identifier: ({'Own-1 AND ' * 40}Own-2) OR MIT": ["spdx", "mit"],
+        "SPDX-License-Identifier: MIT license": ["mit", "mit"],  # two that overlap, neither inside the other
+        "You may not use this file except in compliance with the License.": ["apache-2.0"],
         "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software": ["mit"],
         "Redistribution and use in source and binary forms, with or without modification, are permitted": ["bsd"],
         "It was released by the general public.": [],
@@ -55,6 +61,23 @@ def test_licenses_are_found_with_and_without_prefilters(spark, monkeypatch):
     assert labels() == texts
 
 
+def test_license_phrases_equal_brute_force(spark):
+    random.seed(4)
+    pieces = ["MIT", "mit", "License", "license", "Apache", "General", "public", "é", "x1", "SPDX-License-Identifier: "]
+    texts = ["".join(random.choice(pieces) + random.choice([" ", "-", "\n", ", ", ""]) for _ in range(60)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in licenses.scan_licenses(docs).collect():
+        lowered = "".join(c.lower() if c.isascii() else c for c in row.text)
+        words = re.findall(r"[a-z0-9\x80-\U0010FFFF]+", lowered)
+        expected = {
+            (i, label)
+            for phrase, label in licenses.PHRASES.items()
+            for i in range(len(words))
+            if words[i : i + len(phrase.split())] == phrase.split()
+        }
+        assert {(p.start, p.label) for p in row.phrases} == expected and row.n_words == len(words)
+
+
 def test_quality_figures_and_line_rules(spark):
     assert quality.text_figures("a b c a b c\n\na b c\n\n x\n x") == {
         "n_words": 11, "word_chars": 11, "n_symbols": 0, "n_dup_lines": 1, "n_repeat_words": 9,

@@ -1,8 +1,9 @@
 """Find licence statements in texts with ordered signature rules.
 
 Every rule is a regular expression over words. Words that a match must have, taken from
-the rules themselves, let most texts and rules be skipped. Where detections overlap, one that lies inside another of at least its
-priority is dropped. Everything happens within the row, so nothing is shuffled.
+the rules themselves, let most texts and rules be skipped. Where detections overlap, one
+that lies inside another of at least its priority is dropped. Everything happens within
+the row, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -87,14 +88,39 @@ BODIES = [
     ("bsl", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("apache-2.0", "you may not use this file except in compliance with the license"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "you can redistribute it and or modify it under the terms of the gnu (lesser|library) general public license"),
+    ("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("gpl-2.0", "you may copy and distribute verbatim copies of the program s source code as you receive it in any medium"),
+    ("gpl-3.0", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("agpl-3.0", "the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("cddl", "the contents of this file are subject to the terms of the common development and distribution license"),
+    ("epl-2.0", "this program and the accompanying materials are made available under the terms of the eclipse public license( v)? 2 0"),
+    ("epl-1.0", "this program and the accompanying materials are made available under the terms of the eclipse public license v1 0"),
+    ("wtfpl", "you just do what the fuck you want to"),
+    ("beerware", "if we meet some day and you think this stuff is worth it you can buy me a beer"),
+    ("ofl-1.1", "this font software is licensed under the sil open font license version 1 1"),
+    ("cc0", "has waived all copyright and related or neighboring rights"),
+    ("cc-by-4.0", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("cc-by-sa-4.0", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee"),
+    ("upl", "subject to the condition set forth below permission is hereby granted to any person obtaining a copy of this software"),
 ]
 
 _GRANTED = "(licen[cs]ed|released|distributed|provided|available|published) (under|according to)"
 _GRANT = f"{_GRANTED}( the)?( terms of)?( the)?"
 _NOTICE = "licen[cs]e"
 _SPDX = "spdx licen[cs]e identifier"
-#: In a pattern: only where an SPDX identifier began shortly before.
-_IN_SPDX = "IN_SPDX"
+#: In a text in lower case: what stands before a licence of an SPDX expression, and that licence with
+#: its exception. The expression goes on only at "and" or "or", right after the licence before.
+_SPDX_ITEM = (
+    r"""(spdx[ _-]licen[cs]e[ _-]identifier[ \t:="'(]*|(?<!^)\G[ \t)]*[ \t)](?:and|or)[ \t(]+)"""
+    r"([a-z0-9][a-z0-9.+-]*(?:[ \t]+with[ \t]+[a-z0-9.+-]+)?)"
+)
 
 
 @dataclass(frozen=True)
@@ -132,10 +158,10 @@ def rules() -> list[Rule]:
             stated = f"{name}( {_NOTICE})?( version| v)? {version}"
             found.append(Rule(1, full, _GRANTED, own, f"{_GRANT} {stated}( {_NOTICE})?", 1.0))
             found.append(Rule(2, full, _NOTICE, own, f"{stated} {_NOTICE}|{name} {_NOTICE}( version| v)? {version}", 0.9))
-            found += _spdx_rules(1, full, f"{identifier} {version}( only| or later)?")
+            found.append(_spdx_rule(1, full, f"{identifier} {version}( only| or later)?"))
         found.append(Rule(3, label, _GRANTED, own, f"{_GRANT} {name}( {_NOTICE})?", 0.8))
         found.append(Rule(4, label, _NOTICE, own, f"{name} {_NOTICE}", 0.6))
-        found += _spdx_rules(2, label, identifier)
+        found.append(_spdx_rule(2, label, identifier))
     for label, sentence in BODIES:
         found.append(Rule(2, label, " ".join(sentence.split()[:4]), keywords(sentence), sentence, 0.9))
     public = "(released|dedicated|placed|donated) (in|into|to) the public domain"
@@ -144,12 +170,9 @@ def rules() -> list[Rule]:
     return found
 
 
-def _spdx_rules(priority: int, label: str, identifier: str) -> list[Rule]:
-    """The first licence of an SPDX expression, and one that follows others."""
-    return [
-        Rule(priority, label, _SPDX, ("spdx",), f"{_SPDX} {identifier}", 1.0),
-        Rule(priority, label, _SPDX, ("spdx",), f"(or|and) {_IN_SPDX}{identifier}", 1.0),
-    ]
+def _spdx_rule(priority: int, label: str, identifier: str) -> Rule:
+    """A licence of an SPDX expression; "!" stands for the start of one."""
+    return Rule(priority, label, _SPDX, ("spdx",), f"({_SPDX} )?!{identifier}", 1.0)
 
 
 def gate() -> str:
@@ -159,21 +182,29 @@ def gate() -> str:
 
 
 def word_regex(pattern: str) -> str:
-    """`pattern` for a text whose words carry their position: "0:the 1:mit 2:license"."""
+    """`pattern` for a text whose words carry their position: "0:the 1:mit 2:license".
+
+    A word after "!" in `pattern` must start a licence of an SPDX expression, as in "3!:mit".
+    """
     # A character class such as [cs] belongs to the word around it.
-    numbered = re.sub(r"(?:(?<![\w\]])|(?<=IN_SPDX))[a-z0-9](?:[a-z0-9]|\[[a-z]+\])*", lambda word: f"[0-9]+:{word[0]}", pattern)
-    before = r"(?<=:identifier [0-9a-z: ]{1,200})"
-    return f"(?<![^ ])(?:{numbered.replace(_IN_SPDX, before)})(?![^ ])"
+    numbered = re.sub(
+        r"(?<![\w\]])(!?)([a-z0-9](?:[a-z0-9]|\[[a-z]+\])*)", lambda word: f"[0-9]+{word[1] or '!?'}:{word[2]}", pattern
+    )
+    return f"(?<![^ ])(?:{numbered})(?![^ ])"
 
 
 def _numbered(text: Column) -> Column:
-    words = F.regexp_extract_all(ascii_lower(text), F.lit(LICENSE_WORD), 0)
-    return F.array_join(F.transform(words, lambda word, i: F.concat(i.cast("string"), F.lit(":"), word)), " ")
+    """The words of `text` with their positions; "!" marks those that start a licence of an SPDX expression."""
+    # No capital is left in the lowered text, so one can mark a word until it is numbered.
+    marked = F.regexp_replace(ascii_lower(text), F.lit(_SPDX_ITEM), F.lit("$1X$2"))
+    words = F.regexp_extract_all(marked, F.lit(_CASED_WORD), 0)
+    joined = F.array_join(F.transform(words, lambda word, i: F.concat(i.cast("string"), F.lit(":"), word)), " ")
+    return F.replace(joined, F.lit(":X"), F.lit("!:"))
 
 
 def _span(found: Column) -> tuple[Column, Column]:
     """First word and the word after the last of a match in a numbered text."""
-    start = F.substring_index(found, ":", 1).cast("int")
+    start = F.regexp_extract(found, "^[0-9]+", 0).cast("int")
     return start, start + F.size(F.split(found, " "))
 
 
