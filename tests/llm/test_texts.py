@@ -170,6 +170,32 @@ def test_page_text(spark):
     assert (found[20], found[21], found[22]) == ("", "", "plain < text")
 
 
+def test_template_decides_where_markup_tells_nothing(spark):
+    def page(i):
+        return (
+            f"<body><div class=a1>Same on all pages</div><div class=a2>Rotating offer {i % 3}</div>"
+            f"<div class=a3><h1>Title {i}</h1><p>Story {i}</p></div><div class=a2>Rotating offer {(i + 1) % 3}</div></body>"
+        )
+
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(12)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r.main_text == f"Title {r.page_id}\n\nStory {r.page_id}" for r in found) and len(found) == 12
+    assert "Rotating offer" in html_text.main_text(page(1), frozenset()) and "Same" in html_text.main_text(page(1), frozenset())
+    # An article may return on other pages.
+    rows = [(i, f"http://a.example/{i}", f"<body><i>{i}</i><article><h1>Copy</h1><p>Of</p><p>story {i % 2}</p></article></body>") for i in range(12)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r.main_text == f"Copy\n\nOf\n\nstory {r.page_id % 2}" for r in found)
+
+
+def test_names_of_elements():
+    for names in ("ad", "site-header", "cookie_notice wide", "comment-list", "x share-buttons", "ad-2"):
+        assert html_text.names_aside(names)
+    for names in ("", "post-header", "share-price", "article-comments-on-law", "lead"):
+        assert not html_text.names_aside(names)
+    source = "<article><div class='post-header'><h1>Title</h1></div><p class='share-price'>Up</p><div class=comments>No</div></article>"
+    assert html_text.main_text(source, frozenset()) == "Title\n\nUp"
+
+
 def test_linked_blocks_of_an_article_stay():
     linked = "<p><a href=x>A linked reference</a></p>"
     assert html_text.main_text(f"<article><p>Text</p>{linked}</article>{linked}", frozenset()) == "Text\n\nA linked reference"

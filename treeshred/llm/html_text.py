@@ -18,8 +18,10 @@ from dataclasses import dataclass
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from treeshred.llm.common import unused
 from treeshred.sinks.locations import written
@@ -35,6 +37,11 @@ ASIDE_NAMES = frozenset(
     " header masthead menu nav navbar navigation newsletter notice pagination popup promo related replies reply respond share"
     " sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside them in such a name. Any other word, as in "post-header" or "share-price", names content.
+NEUTRAL_NAMES = frozenset(
+    "area bar block bottom box buttons container content group inner items left links list main mobile outer page pages panel"
+    " posts primary reader right secondary section site stories the thread top user widgets wrap wrapper".split()
+)
 #: Elements that start a new block; all others are part of the text around them.
 BLOCK_TAGS = ASIDE_TAGS | frozenset(
     "html body main article section header div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption"
@@ -55,6 +62,15 @@ _NO_NESTING = frozenset("p li dt dd tr td th h1 h2 h3 h4 h5 h6".split())
 BROADCAST_BYTES = 32 << 20
 
 
+def names_aside(names: str) -> bool:
+    """Whether one of the names in a class, id or role marks an element beside the article."""
+    for name in names.split():
+        words = {word for word in re.split(r"[\W_\d]+", name) if word}
+        if not words.isdisjoint(ASIDE_NAMES) and words <= ASIDE_NAMES | NEUTRAL_NAMES:
+            return True
+    return False
+
+
 @dataclass(slots=True)
 class Block:
     path: str
@@ -106,7 +122,7 @@ def page_blocks(source: str) -> tuple[list[Block], Counter[str]]:
         path = f"{path}/{tag}.{names}" if names else f"{path}/{tag}"
         opened[path] += 1
         if tag != "hr":
-            named = tag not in ("html", "body", "main", "article") and not ASIDE_NAMES.isdisjoint(re.split(r"[\W_]+", names))
+            named = tag not in ("html", "body", "main", "article") and names_aside(names)
             aside = aside or tag in ASIDE_TAGS or named or (tag == "header" and not article)
             stack.append((tag, path, aside, article or tag in ("article", "main")))
     pieces.append(source[at:])
@@ -118,56 +134,79 @@ def _token(path: str, text: str = "") -> int:
     return xxhash.xxh3_64_intdigest(f"{path}\0{text}".encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
+def _slot(path: str) -> int:
+    """The token that stands for all text blocks at one place of the markup."""
+    return _token(path, "\0")
+
+
 def host_templates(pages: DataFrame, min_pages: int, min_share: float, min_class: int) -> DataFrame:
     """(host, template): the tokens of each host's template, from pages with host and html.
 
     Copies of a page count once. A class is valid if it has at least `min_class` tokens
     and occurs on at least `min_pages` pages and `min_share` of the host's. An element is
     on every page that its content is on, so valid classes nest by their tokens' paths.
+    A slot outside article elements belongs to the template too, if it is filled at least
+    `min_pages` times and `min_share` of that with text that other pages have there as well.
     """
+    schema = T.StructType.fromDDL("host string, page long, token long, slot long, times long")
+    arrow = to_arrow_schema(schema)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for host, source in zip(*(batch.column(c).to_pylist() for c in ("host", "html")), strict=True):
                 blocks, opened = page_blocks(source or "")
-                found = Counter({_token(path): n for path, n in opened.items()})
-                found.update(_token(b.path, b.text) for b in blocks)
-                n = len(found)
+                found = Counter({(_token(path), None): n for path, n in opened.items()})
+                found.update((_token(b.path, b.text), None if b.aside or _IN_ARTICLE.search(b.path) else _slot(b.path)) for b in blocks)
                 page = xxhash.xxh3_64_intdigest((source or "").encode("utf-8", "surrogatepass")) - (1 << 63)
-                yield pa.RecordBatch.from_pydict(
-                    {"host": [host] * n, "page": [page] * n, "token": list(found), "times": list(found.values())},
-                    schema=pa.schema([("host", pa.string()), ("page", pa.int64()), ("token", pa.int64()), ("times", pa.int64())]),
-                )
+                rows = [(host, page, token, slot, times) for (token, slot), times in found.items()]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), arrow.types, strict=True)], schema=arrow)
 
-    seen = pages.select("host", "html").mapInArrow(tokens, "host string, page long, token long, times long")
+    seen = pages.select("host", "html").mapInArrow(tokens, schema)
     # Equal occurrence vectors have equal fingerprints: one hash for each page and count, combined.
-    vectors = (
+    vectors = written(
         seen.dropDuplicates(["host", "page", "token"])
-        .groupBy("host", "token")
+        .groupBy("host", "token", "slot")
         .agg(F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
+        # A text found once matters only as part of its slot.
+        .where((F.col("pages") >= min_pages) | F.col("slot").isNotNull()),
+        "page-tokens",
     )
-    classes = vectors.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.collect_list("token").alias("tokens"))
-
-    def valid(found: Column) -> Column:
-        return (found["pages"] >= min_share * F.col("all")) & (F.size(found["tokens"]) >= min_class)
-
     # The elements around all content are on every page, so the largest count is the host's.
-    return (
-        classes.groupBy("host")
-        .agg(F.max("pages").alias("all"), F.collect_list(F.struct("pages", "tokens")).alias("classes"))
-        .select("host", F.flatten(F.transform(F.filter("classes", valid), lambda c: c["tokens"])).alias("template"))
+    hosts = vectors.groupBy("host").agg(F.max("pages").alias("all"))
+    classes = (
+        vectors.where(F.col("pages") >= min_pages)
+        .groupBy("host", "vector")
+        .agg(F.max("pages").alias("pages"), F.collect_list("token").alias("tokens"))
+        .where(F.size("tokens") >= min_class)
+        .join(hosts, "host")
+        .where(F.col("pages") >= min_share * F.col("all"))
+    )
+    returning = F.sum(F.when(F.col("pages") > 1, F.col("pages")).otherwise(0))
+    slots = (
+        vectors.where(F.col("slot").isNotNull())
+        .groupBy("host", "slot")
+        .agg(F.sum("pages").alias("filled"), returning.alias("returning"))
+        .where((F.col("filled") >= min_pages) & (F.col("returning") >= min_share * F.col("filled")))
     )
+    parts = classes.select("host", "tokens").unionByName(slots.select("host", F.array("slot").alias("tokens")))
+    return parts.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
 
 
 def main_text(source: str, template: frozenset[int]) -> str:
     """The blocks of a page that fill its article slots, joined by empty lines.
 
-    If the page marks an article, only blocks inside it count. Outside an article element,
-    blocks that are mostly links are menus.
+    If the page marks an article, only blocks inside it count. What an article element
+    holds stays even if other pages have it too, as copied articles do. Elsewhere the
+    template decides, and blocks that are mostly links are menus.
     """
-    blocks, _ = page_blocks(source)
-    slots = [b for b in blocks if not b.aside and (2 * b.linked <= len(b.text) or _IN_ARTICLE.search(b.path)) and _token(b.path, b.text) not in template]
+
+    def in_slot(block: Block) -> bool:
+        if block.aside or _IN_ARTICLE.search(block.path):
+            return not block.aside
+        return 2 * block.linked <= len(block.text) and template.isdisjoint((_slot(block.path), _token(block.path, block.text)))
+
+    slots = [b for b in page_blocks(source)[0] if in_slot(b)]
     marked = [b for b in slots if b.article]
     return "\n\n".join(b.text for b in marked or slots)
 
