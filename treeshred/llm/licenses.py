@@ -178,7 +178,8 @@ def _spdx_rule(priority: int, label: str, identifier: str) -> Rule:
 def gate() -> str:
     """A pattern for texts as they are; without a match no rule and no phrase has one."""
     anchors = dict.fromkeys([*(rule.anchor for rule in rules()), *PHRASES])
-    return "(?i)" + "|".join(anchor.replace(" ", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+") for anchor in anchors)
+    found = "|".join(anchor.replace(" ", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+") for anchor in anchors)
+    return f"(?i)(?<![a-z0-9])(?:{found})"  # only where a word may start, which spares most places
 
 
 def word_regex(pattern: str) -> str:
