@@ -47,10 +47,37 @@ def test_ingest_writes_eight_csv_tables_and_reruns_identically(spark):
 
     for name, spec in M.TABLE_SET.items():
         assert counts[name] == R.table(parsed, spec).count(), name
+    assert same_rows(rows_of(spark.read.parquet(again.staged).select(staged.columns)), rows_of(staged)) is None
     audit = spark.read.parquet(first.audit)
     assert audit.filter(F.col("status") == "skipped").count() == spark.read.parquet(first.quarantine).count()
 
 
+def _files(spark, contents):
+    rows = [(path, text) for path, text in contents]
+    return spark.createDataFrame(rows, "file_path string, content string").withColumn("landed_at", F.lit("2023-01-01").cast("timestamp"))
+
+
+def test_ingest_without_a_valid_document(spark):
+    out = _scratch()
+    I.ingest(spark, _files(spark, [("a/1.json", '{"id": 1}')]), [], out, fmt="parquet")
+    result = I.ingest(spark, _files(spark, [("a/1.json", "{"), ("a/2.json", "[]"), ("a/3.txt", "{}")]), [], out, fmt="parquet")
+    assert spark.read.parquet(result.staged).count() == 0
+    assert {r.file_path for r in spark.read.parquet(result.quarantine).collect()} == {"a/1.json", "a/2.json"}
+    assert all(spark.read.parquet(path).count() == 0 for path in result.tables.values())
+
+
+def test_exemplar_is_the_first_valid_document(spark):
+    bad = [(f"a/{i:02}.json", "{" if i % 2 else None) for i in range(40)]
+    exemplar = '{"id": 1, "b": {"x": [{"p": 1}, {"p": 1.5, "q": null}], "e": []}, "t": true, "B": "s"}'
+    files = _files(spark, [*bad, ("b/2.json", '{"other": 1}'), ("b/1.json", exemplar), ("a/0.txt", "{}")])
+    assert I.first_valid_path(files, at_once=2) == I.first_valid_path(files) == "b/1.json"
+    assert I.first_valid_path(_files(spark, bad), at_once=3) is None
+    found = {(r.path, r.type) for r in I.infer_exemplar_schema(spark, files, "b/1.json").collect()}
+    assert found == {
+        ("id", "bigint"), ("b.x[].p", "double"), ("b.x[].q", "string"), ("b.e[]", "string"), ("t", "boolean"), ("B", "string"),
+    }
+
+
 def test_csv_round_trip_keeps_rows(spark):
     table = jobs.mounting_plane(spark, data_dir("odd"))
     path = write_csv(table, _scratch() + "/planes")

@@ -502,18 +502,10 @@ def schema_type_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFra
 
 def infer_exemplar_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schema inferred from the first valid document (smallest file_path)."""
-    from pyspark.sql import functions as F
-
     from treeshred.plans import ingest as I
 
     files = survey_files(spark, tables_dir)
-    first = (
-        S.assess(files, [])
-        .filter(F.col("json_status") == "object")
-        .agg(F.min("file_path").alias("p"))
-        .first()
-    )
-    return I.infer_exemplar_schema(spark, files, first["p"])
+    return I.infer_exemplar_schema(spark, files, I.first_valid_path(files))
 
 
 def upsert_latest_roofs(spark: SparkSession, tables_dir: str) -> DataFrame:
