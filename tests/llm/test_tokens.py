@@ -78,6 +78,27 @@ def test_remembered_segmentations_follow_the_agenda():
     assert found == expected
 
 
+def test_skipped_merges_cost_one_more_segmentation_at_most(monkeypatch):
+    """However many merges are skipped, a word is segmented once by itself and once for each occurrence."""
+    segmented, segment_short = [], pieces.segment_short
+
+    def counted(*args):
+        result = segment_short(*args)
+        segmented.append(len(result[1]))
+        return result
+
+    monkeypatch.setattr(pieces, "segment_short", counted)
+    own = pieces.Codec(path("piece_bpe_32k.model"), 1, 0.5)
+    own.encode([" ".join(["internationalisation"] * 300)], ["1"])
+    assert 200 < sum(segmented) <= 301
+
+
+def test_full_dropout_leaves_single_characters():
+    own = pieces.Codec(path("piece_bpe_32k.model"), 1, 1.0)
+    text = "the international organisation"
+    assert len(own.encode([text], ["1"])[0]) == len(text) + 1 and own.encode([""], ["1"])[0].tolist() == []
+
+
 def test_pieces_do_not_depend_on_partitions(spark):
     docs = spark.createDataFrame([(i, i // 50, "the international organisation " * 9) for i in range(100)], "doc_id long, turn int, text string")
     found = [

@@ -4,8 +4,8 @@ Encoding merges neighbouring symbols, best merge first, from an agenda. With dro
 candidate is skipped if a hash of seed, document, word position and place says so. Every
 occurrence of a word is thus drawn anew, and all segmentations decode to the same text.
 
-Which merges are skipped settles the ids of a word. So workers remember them for each
-word and set of skipped merges, and run the agenda only for sets not met before.
+Workers remember each word's merges without dropout. Where the draws skip none of them,
+its ids are known; the other words go through the agenda again, many side by side.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import itertools
 import os
 import re
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -33,11 +33,14 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _SPANS_PART = re.compile(f"\n|[{_LETTERS}][.,;:!?]")
 _PART = re.compile(f"\n|{SPACE}*[{_LETTERS}]+(?=[.,;:!?\n])|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 
-#: Segmentations that a worker remembers, and the longest words that it remembers any of.
+#: Words that a worker remembers, and the longest of them.
 _REMEMBERED = 400_000
 _LONGEST = 40
 #: Words that are segmented side by side.
 _AT_ONCE = 8000
+#: Entries of their agendas are a merge's rank, then its first character in so many bits; or else this.
+_BITS = _LONGEST.bit_length()
+_NEVER = 2**31 - 1
 
 
 class Vocabulary:
@@ -71,17 +74,42 @@ class Vocabulary:
             if len(piece) == 1:
                 self.id_of_char[ord(piece)] = i
         # All pairs of pieces that merge, as left id * 2**32 + right id, and the rank of what they make.
-        pairs = sorted(
+        pairs = [
             (self.ids[piece[:cut]] << 32 | self.ids[piece[cut:]], rank)
             for piece, rank in self.ranks.items()
             for cut in range(1, len(piece))
             if piece[:cut] in self.ids and piece[cut:] in self.ids
-        )
-        self.pairs, self.pair_ranks = np.array(pairs, np.int64).reshape(-1, 2).T.copy()
+        ]
+        # Each pair has the first free slot from its hash on; most slots stay free.
+        pairs, ranks = np.array(pairs, np.int64).reshape(-1, 2).T
+        self.slot_bits = max(len(pairs), 1).bit_length() + 2
+        self.slots, self.slot_ranks = np.full(1 << self.slot_bits, -1), np.full(1 << self.slot_bits, _NEVER, np.int32)
+        at, left = self._first_slots(pairs), np.arange(len(pairs))
+        while len(left):
+            free = self.slots[at] < 0
+            self.slots[at[free]] = pairs[left[free]]
+            lost = self.slots[at] != pairs[left]
+            self.slot_ranks[at[~lost]] = ranks[left[~lost]]
+            at, left = at[lost] + 1 & len(self.slots) - 1, left[lost]
 
         singles = "".join(map(re.escape, (piece for piece in self.ids if len(piece) == 1)))
         self.is_short = re.compile(f"[{singles}]{{1,{_LONGEST}}}").fullmatch
 
+    def _first_slots(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.slot_bits)).astype(np.int64)
+
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of what each pair of ids makes, _NEVER if they don't merge."""
+        pairs = left.astype(np.int64) << 32 | right
+        at = self._first_slots(pairs)
+        found = self.slots[at]
+        missed = np.flatnonzero((found != pairs) & (found >= 0))
+        while len(missed):
+            at[missed] = at[missed] + 1 & len(self.slots) - 1
+            found = self.slots[at[missed]]
+            missed = missed[(found != pairs[missed]) & (found >= 0)]
+        return self.slot_ranks[at]
+
     def raw(self, text: str) -> list[int]:
         """`text` byte by byte."""
         return [self.byte_ids[byte] for byte in text.replace(_SIGN, SPACE).encode("utf-8", "surrogatepass")]
@@ -127,60 +155,55 @@ def segment(word: str, vocabulary: Vocabulary, skipped: Callable[[int], bool]) -
     return ids
 
 
-def segment_short(words: list[str], vocabulary: Vocabulary, skipped: list[frozenset[int]]) -> tuple[np.ndarray, ...]:
+def segment_short(
+    chars: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary, keys: np.ndarray | None = None, below: int = 0
+) -> tuple[np.ndarray, ...]:
     """segment() for many words whose characters are all pieces, side by side.
 
-    Returns the ids of all words one after the other, how many each has, then the places
-    of the merges made and how many each word has of those. The agenda is a row of ranks
-    for each word, of which every step takes the best.
+    `chars` has the ids of all characters, word after word. With `keys`, a merge is skipped
+    if its draw is less than `below`. Returns the ids of all words one after the other, how
+    many each has, then the places of the merges made and how many each word has of those.
     """
-    none, width = len(vocabulary.ranks), max(map(len, words)) + 1
-    points = np.frombuffer("".join(word.ljust(width, "\0") for word in words).encode("utf-32-le"), "<u4")
-    symbols = vocabulary.id_of_char[points].reshape(-1, width)
-    sizes = np.array([len(word) for word in words])
-    most = max(map(len, skipped))
-    never = np.array([[*places, *[-1] * (most - len(places))] for places in skipped], np.int64).reshape(len(words), most)
-    columns = np.arange(width)
-    starts = np.minimum(columns, sizes[:, None])  # first character of each symbol; the word's end after the last
-    results, rows = symbols.copy(), np.arange(len(words))
-    merged_rows, merged_places = [np.zeros(0, int)], [np.zeros(0, np.int64)]
-
-    def ranks(left, right, start, middle, end, never):
-        pair = left.astype(np.int64) << 32 | right
-        place = np.minimum(np.searchsorted(vocabulary.pairs, pair), len(vocabulary.pairs) - 1)
-        merges = (vocabulary.pairs[place] == pair) & (middle < end)
-        for i in range(most):
-            merges &= _place(start, middle, end) != never[..., i]
-        return np.where(merges, vocabulary.pair_ranks[place], none)
-
-    agenda = np.full(symbols.shape, none)
-    if width > 2:
-        agenda[:, :-2] = ranks(symbols[:, :-2], symbols[:, 1:-1], starts[:, :-2], starts[:, 1:-1], starts[:, 2:], never[:, None])
-    while len(rows):
-        at = agenda.argmin(axis=1)
-        best = agenda[np.arange(len(rows)), at]
-        more = best < none
-        if not more.all():
-            results[rows[~more]] = symbols[~more]
-            sizes[rows[~more]] = (starts[~more] < sizes[rows[~more], None]).sum(axis=1)
-            rows, never, at, best = rows[more], never[more], at[more], best[more]
-            symbols, starts, agenda = symbols[more], starts[more], agenda[more]
-        each = np.arange(len(rows))
-        merged_rows.append(rows)
-        merged_places.append(_place(starts[each, at], starts[each, at + 1], starts[each, at + 2]))
-        # What stands right of the merged pair moves one place to the left.
-        moved = np.minimum(columns + (columns > at[:, None]), width - 1)
-        symbols, starts, agenda = (np.take_along_axis(x, moved, axis=1) for x in (symbols, starts, agenda))
-        symbols[each, at] = vocabulary.id_of_rank[best]
-        for place in (at, at - 1):
-            own = np.flatnonzero((place >= 0) & (place < width - 2))
-            i = place[own]
-            agenda[own, i] = ranks(
-                symbols[own, i], symbols[own, i + 1], starts[own, i], starts[own, i + 1], starts[own, i + 2], never[own]
-            )
-    merged, places = np.concatenate(merged_rows), np.concatenate(merged_places)
-    order = np.argsort(merged, kind="stable")
-    return results[columns < sizes[:, None]], sizes, places[order], np.bincount(merged, minlength=len(words))
+    count, width = len(sizes), int(sizes.max()) + 1
+    # What is known of the symbol that starts at a character of a word stands at character * count + word.
+    starts = np.arange(width)[:, None] < sizes
+    symbols = np.full((width, count), -1, np.int32)
+    symbols.T[starts.T] = chars
+    places, agenda = np.zeros((width, count), np.uint32), np.full((width, count), _NEVER, np.int32)
+    symbol, place_of, starts_at, merge_at = symbols.reshape(-1), places.reshape(-1), starts.reshape(-1), agenda.reshape(-1)
+    end_of = np.repeat(np.arange(1, width + 1, dtype=np.int32), count)
+    before = end_of - 2  # first character of the symbol on the left
+
+    def offer(start: np.ndarray, middle: np.ndarray, word: np.ndarray) -> None:
+        left, right = start * count + word, middle * count + word
+        merge = vocabulary.ranks_of(symbol[left], symbol[right])
+        merge = np.where(merge < _NEVER, merge << _BITS | start, _NEVER)
+        if keys is not None:
+            merge[_mixed(keys[word] + _place(*(x.astype(np.uint32) for x in (start, middle, end_of[right])))) < below] = _NEVER
+        merge_at[left] = merge
+
+    every = np.arange((width - 1) * count, dtype=np.int32)
+    offer(every // count, every // count + 1, every % count)
+    while True:
+        best = agenda.min(axis=0)  # the lowest rank, then the first character
+        word = np.flatnonzero(best < _NEVER).astype(np.int32)
+        if not len(word):
+            break
+        best = best[word]
+        start = best & (1 << _BITS) - 1
+        left = start * count + word
+        middle = end_of[left]
+        right = middle * count + word
+        end = end_of[right]
+        symbol[left] = vocabulary.id_of_rank[best >> _BITS]
+        place_of[right] = _place(*(x.astype(np.uint32) for x in (start, middle, end)))
+        starts_at[right], merge_at[right] = False, _NEVER
+        end_of[left], before[end * count + word] = end, start
+        earlier = before[left]
+        own = earlier >= 0
+        offer(*(np.concatenate(x) for x in ((start, earlier[own]), (end, start[own]), (word, word[own]))))
+    merged = (np.arange(width)[:, None] < sizes) & ~starts
+    return symbols.T[starts.T], starts.sum(axis=0), places.T[merged.T], merged.sum(axis=0)
 
 
 class _Rows:
@@ -200,57 +223,57 @@ class _Rows:
         self.bounds[self.size + 1 : size + 1] = start + np.cumsum(sizes)
         self.size = size
 
+    def sizes(self, rows: np.ndarray) -> np.ndarray:
+        return self.bounds[rows + 1] - self.bounds[rows]
+
     def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of `rows`, one after the other, and how many each has."""
-        starts = self.bounds[rows]
-        sizes = self.bounds[rows + 1] - starts
+        starts, sizes = self.bounds[rows], self.sizes(rows)
         before = np.cumsum(sizes) - sizes
         return self.values[np.repeat(starts - before, sizes) + np.arange(sizes.sum())], sizes
 
 
+def _side_by_side(chars: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, slice]]:
+    """Cut words, given as their characters and sizes, into groups of _AT_ONCE; also says which words are in each."""
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    for start in range(0, len(sizes), _AT_ONCE):
+        end = min(start + _AT_ONCE, len(sizes))
+        yield chars[bounds[start] : bounds[end]], sizes[start:end], slice(start, end)
+
+
 class Codec:
     """Encodes and decodes texts with one model, seed and dropout."""
 
     def __init__(self, model_file: str, seed: int, dropout: float):
         self.vocabulary, self.seed, self.below = Vocabulary(model_file), seed, int(dropout * 2**32)
-        self._start()
-
-    def _start(self) -> None:
-        self.ids, self.merges = _Rows(np.int32), _Rows(np.uint32)
-        self.made_of: list[tuple[str, frozenset[int]]] = []
-        #: The segmentation without skipped merges of each word.
+        #: Of each remembered word: its number, then in the row of that number its characters, ids and merges without dropout.
         self.words: dict[str, int] = {}
-        #: What a segmentation becomes if the merge at a place is skipped as well.
-        self.without: dict[tuple[int, int], int] = {}
-
-    def _remember(self, wanted: list[tuple[str, frozenset[int]]]) -> range:
-        """Segment words without the merges at some places; returns their new numbers in the order of `wanted`."""
-        first = len(self.made_of)
-        for start in range(0, len(wanted), _AT_ONCE):
-            words, skipped = map(list, zip(*wanted[start : start + _AT_ONCE], strict=True))
-            ids, sizes, merges, counts = segment_short(words, self.vocabulary, skipped)
-            self.ids.extend(ids, sizes)
-            self.merges.extend(merges, counts)
-        self.made_of += wanted
-        return range(first, len(self.made_of))
+        self.chars, self.ids, self.merges = _Rows(np.int32), _Rows(np.int32), _Rows(np.uint32)
 
     def _learn(self, words: set[str]) -> None:
-        """Segment new words, but for long ones and those with characters that are no pieces."""
-        fresh = sorted(words.difference(self.words), key=len)
-        short = list(filter(self.vocabulary.is_short, fresh))
-        self.words.update(zip(short, self._remember([(word, frozenset()) for word in short]), strict=True))
-
-    def _skipping(self, steps: list[tuple[int, int]]) -> list[int]:
-        """The segmentations that (number, place of a merge to skip as well) lead to."""
-        fresh = sorted(set(steps).difference(self.without), key=lambda step: len(self.made_of[step[0]][0]))
-        made_of = [self.made_of[number] for number, _ in fresh]
-        wanted = [(word, skipped | {place}) for (word, skipped), (_, place) in zip(made_of, fresh, strict=True)]
-        self.without.update(zip(fresh, self._remember(wanted), strict=True))
-        return [self.without[step] for step in steps]
+        """Segment new words without dropout, but for long ones and those with characters that are no pieces."""
+        short = sorted(filter(self.vocabulary.is_short, words), key=len)
+        sizes = np.fromiter(map(len, short), np.int64, len(short))
+        chars = self.vocabulary.id_of_char[np.frombuffer("".join(short).encode("utf-32-le"), "<u4")]
+        self.words.update(zip(short, itertools.count(self.ids.size)))
+        self.chars.extend(chars, sizes)
+        for own, own_sizes, _ in _side_by_side(chars, sizes):
+            ids, counts, merges, merge_counts = segment_short(own, own_sizes, self.vocabulary)
+            self.ids.extend(ids, counts)
+            self.merges.extend(merges, merge_counts)
+
+    def _draw_anew(self, numbers: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Segment remembered words with the draws of their keys; returns the rows of `ids` that hold the results."""
+        order = np.argsort(self.chars.sizes(numbers), kind="stable")
+        first, rows = self.ids.size, np.empty(len(numbers), np.int64)
+        rows[order] = np.arange(first, first + len(numbers))
+        for own, own_sizes, at in _side_by_side(*self.chars.take(numbers[order])):
+            self.ids.extend(*segment_short(own, own_sizes, self.vocabulary, keys[order[at]], self.below)[:2])
+        return rows
 
     def encode(self, texts: Sequence[str], names: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text. Draws depend on the text's name and the place in it alone."""
-        remembered = len(self.made_of)
+        remembered = len(self.words)
         words: list[str] = []
         sizes = []
         for text in texts:
@@ -262,43 +285,35 @@ class Codec:
         text_keys = np.array([zlib.crc32(name.encode(), self.seed & 0xFFFFFFFF) for name in names], np.uint32)
         places = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
         keys = _mixed(np.repeat(text_keys, sizes) + _mixed((places.astype(np.uint32) + np.uint32(1)) * np.uint32(0x9E3779B1)))
-        self._learn(set(words))
         numbers = np.fromiter(map(self.words.get, words, itertools.repeat(-1)), np.int64, len(words))
-        drawn = np.flatnonzero(numbers >= 0) if self.below else np.zeros(0, np.int64)
-        while len(drawn):
-            # The first skipped merge of a word leads to another segmentation, whose later merges are drawn next.
+        missing = np.flatnonzero(numbers < 0)
+        if len(missing):
+            unknown = [words[i] for i in missing.tolist()]
+            self._learn(set(unknown))
+            numbers[missing] = np.fromiter(map(self.words.get, unknown, itertools.repeat(-1)), np.int64, len(unknown))
+        other = missing[numbers[missing] < 0]
+        if self.below:
+            # Draws matter only to words of which they skip a merge.
+            drawn = np.flatnonzero(numbers >= 0)
             merges, counts = self.merges.take(numbers[drawn])
-            hits = np.flatnonzero(_mixed(np.repeat(keys[drawn], counts) + merges) < self.below)
-            owners, first = np.unique(np.repeat(np.arange(len(drawn)), counts)[hits], return_index=True)
-            drawn = drawn[owners]
-            numbers[drawn] = self._skipping(list(zip(numbers[drawn].tolist(), merges[hits[first]].tolist(), strict=True)))
-        kept, counts = numbers >= 0, np.zeros(len(words), np.int64)
-        ids, counts[kept] = self.ids.take(numbers[kept])
-        if not kept.all():
-            bounds = np.concatenate([[0], np.cumsum(counts)])
-            parts, at = [], 0
-            for i in np.flatnonzero(~kept).tolist():
-                key = int(keys[i])
-                own = segment(words[i], self.vocabulary, lambda place, key=key: bool(self.below) and _draw(key, place) < self.below)
-                parts += [ids[at : bounds[i]], np.array(own, np.int32)]
-                at, counts[i] = bounds[i], len(own)
-            ids = np.concatenate([*parts, ids[at:]])
-        if len(self.made_of) > _REMEMBERED:  # Those seen first are the most frequent; keep them.
-            self._forget(max(remembered, _REMEMBERED // 2))
+            changed = np.zeros(len(drawn), bool)
+            changed[np.repeat(np.arange(len(drawn)), counts)[_mixed(np.repeat(keys[drawn], counts) + merges) < self.below]] = True
+            drawn = drawn[changed]
+            numbers[drawn] = self._draw_anew(numbers[drawn], keys[drawn])
+        if len(other):
+            found = []
+            for word, key in zip(map(words.__getitem__, other.tolist()), keys[other].tolist(), strict=True):
+                found.append(segment(word, self.vocabulary, lambda place, key=key: bool(self.below) and _draw(key, place) < self.below))
+            numbers[other] = np.arange(self.ids.size, self.ids.size + len(other))
+            self.ids.extend(np.array(list(itertools.chain.from_iterable(found)), np.int32), np.array(list(map(len, found))))
+        ids, counts = self.ids.take(numbers)
+        if len(self.words) > _REMEMBERED:  # Those seen first are the most frequent; keep them.
+            for _ in range(len(self.words) - max(remembered, _REMEMBERED // 2)):
+                self.words.popitem()
+        self.chars.size = self.ids.size = self.merges.size = len(self.words)
         bounds = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], ends])]
         return [ids[start:end] for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
 
-    def _forget(self, first: int) -> None:
-        """Drop the segmentations from number `first` on, and words that have none."""
-        for word, skipped in self.made_of[first:]:
-            if not skipped:
-                del self.words[word]
-        for step in list(itertools.islice(reversed(self.without), len(self.made_of) - first)):
-            if self.without[step] >= first:
-                del self.without[step]
-        del self.made_of[first:]
-        self.ids.size = self.merges.size = first
-
     def decode(self, ids: np.ndarray) -> str:
         content = b"".join(map(self.vocabulary.content.__getitem__, ids.tolist()))
         return content.decode("utf-8", "surrogatepass")[1:]
