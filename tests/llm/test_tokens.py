@@ -32,6 +32,19 @@ def test_token_files_round_trip(spark):
         start += len(ids)
 
 
+def test_remembered_words_keep_the_width_of_their_ids():
+    narrow, wide = (token_files.encode_texts(path("byte_bpe_50k.json"), ["the same été, words"], 2, kind)[0] for kind in "HI")
+    assert np.frombuffer(narrow, "<u2").tolist() == np.frombuffer(wide, "<u4").tolist()
+
+
+def test_long_runs_of_ids_are_packed_whole():
+    ids = np.random.default_rng(1).zipf(1.3, 50_000).clip(max=3000).astype(np.uint16)
+    lengths = token_files.code_lengths(np.bincount(ids))
+    payload, starts = token_files.pack(ids, lengths, token_files.canonical_codes(lengths))
+    marks = starts[:: token_files.CHECKPOINT]
+    assert (token_files.unpack(payload, np.array([len(ids)]), marks, lengths.astype(np.uint8).tobytes()) == ids).all()
+
+
 def test_codes_are_optimal_and_limited():
     counts = np.array([0, 1, 1, 2, 3, 5, 8, 13, 21, 34, 55, 89])
     for bits in (4, 5, 18):

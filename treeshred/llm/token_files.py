@@ -28,6 +28,8 @@ MAX_BITS = 18
 CHECKPOINT = 512
 #: A block is closed once it has so many ids.
 BLOCK_IDS = 1_000_000
+#: Ids packed in one go, so few that the processor's cache holds them.
+_PACKED_AT_ONCE = 1 << 14
 
 #: The pieces of text whose ids a worker remembers.
 _REMEMBERED = 600_000
@@ -41,28 +43,37 @@ _PART = re.compile(rf" ?[{_LETTERS}]+(?![^.,;:!?\n ])|\n| ?[^ \n]+| ")
 #: Byte-level models write each byte as a character: printable ones as themselves, others from code 256 on.
 _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _AS_CHARACTER = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)).difference(_PRINTED)))}
+_SPACE = chr(_AS_CHARACTER[ord(" ")])
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str):
-    from tokenizers import Tokenizer
+class _Words(dict):
+    """The ids of words as integers of `id_type`. A word is encoded when it is first looked up."""
 
-    tokenizer = Tokenizer.from_file(path)
-    special = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
-    return tokenizer, re.compile("|".join(special) or r"\b\B"), {}
+    def __init__(self, path: str, id_type: str):
+        from tokenizers import Tokenizer
 
+        self.tokenizer, self.id_type = Tokenizer.from_file(path), id_type
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_special = re.compile("|".join(special) or r"\b\B").search
 
-def _encode_words(tokenizer, words: list[str], id_type: str) -> dict[str, bytes]:
-    """The ids of each word. Plain words go straight to the byte-level model, which is faster."""
-    plain, other = {}, []
-    for word in words:
-        if word.removeprefix(" ").isalpha():
-            content = word.encode().decode("latin-1").translate(_AS_CHARACTER)
-            plain[word] = array(id_type, [token.id for token in tokenizer.model.tokenize(content)]).tobytes()
+    def __missing__(self, word: str) -> bytes:
+        if word.removeprefix(" ").isalpha():  # Plain words go straight to the byte-level model, which is faster.
+            if word.isascii():
+                content = word.replace(" ", _SPACE)
+            else:
+                content = word.encode().decode("latin-1").translate(_AS_CHARACTER)
+            ids = [token.id for token in self.tokenizer.model.tokenize(content)]
         else:
-            other.append(word)
-    found = tokenizer.encode_batch_fast(other, add_special_tokens=False)
-    return plain | {word: array(id_type, own.ids).tobytes() for word, own in zip(other, found, strict=True)}
+            ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+        self[word] = found = array(self.id_type, ids).tobytes()
+        return found
+
+    def split(self, text: str) -> list[str]:
+        """Parts of `text` that can be encoded alone. Texts with special tokens stay whole."""
+        return [text] if self.has_special(text) else (_SPACED if _SPACES.search(text) else _PART).findall(text)
+
+
+_words = lru_cache(maxsize=1)(_Words)
 
 
 def encode_texts(path: str, texts: list[str | None], end_id: int, id_type: str) -> list[bytes]:
@@ -71,19 +82,12 @@ def encode_texts(path: str, texts: list[str | None], end_id: int, id_type: str)
     Words repeat, so each is encoded once and remembered while there is room. Texts that
     hold one of the tokenizer's special tokens are encoded whole.
     """
-    tokenizer, special, known = _encoder(path)
-
-    def split(text: str) -> list[str]:
-        return [text] if special.search(text) else (_SPACED if _SPACES.search(text) else _PART).findall(text)
-
-    words = [split(text) if text else [] for text in texts]
-    fresh = list(set().union(*words).difference(known))
-    known.update(_encode_words(tokenizer, fresh, id_type))
-    end = array(id_type, [end_id]).tobytes()
-    found = [b"".join([*map(known.__getitem__, own), end]) for own in words]
-    if len(known) > _REMEMBERED:  # The words seen first are the most frequent; keep those.
-        for word in fresh:
-            del known[word]
+    words = _words(path, id_type)
+    remembered, end = len(words), array(id_type, [end_id]).tobytes()
+    found = [b"".join([*map(words.__getitem__, words.split(text) if text else []), end]) for text in texts]
+    if len(words) > _REMEMBERED:  # The words seen first are the most frequent; keep those.
+        for _ in range(len(words) - remembered):
+            words.popitem()
     return found
 
 
@@ -141,37 +145,39 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
 
 def pack(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray]:
     """The bits of `ids`, and the offset of each id's first bit."""
-    sizes = lengths[ids]
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    total = int(ends[-1]) if len(ends) else 0
-    # A code touches at most two 32-bit words: put it at its place in 64 bits and split.
-    placed = codes[ids] << (64 - sizes - (starts & 31)).astype(np.uint64)
-    words = np.zeros(total // 32 + 2, np.uint64)
-    np.add.at(words, starts >> 5, placed >> np.uint64(32))
-    np.add.at(words, (starts >> 5) + 1, placed & np.uint64(0xFFFFFFFF))
+    starts, total = np.empty(len(ids), np.int64), 0
+    words = np.zeros(len(ids) * MAX_BITS // 32 + 2, np.uint64)
+    for first in range(0, len(ids), _PACKED_AT_ONCE):
+        own = ids[first : first + _PACKED_AT_ONCE].astype(np.intp)
+        sizes = lengths[own]
+        ends = np.cumsum(sizes) + total
+        begins = ends - sizes
+        # A code touches at most two 32-bit words: put it at its place in 64 bits and split.
+        placed, at = codes[own] << (64 - sizes - (begins & 31)).astype(np.uint64), begins >> 5
+        np.add.at(words, at, placed >> np.uint64(32))
+        np.add.at(words, at + 1, placed & np.uint64(0xFFFFFFFF))
+        starts[first : first + len(own)], total = begins, int(ends[-1])
     return words.astype(">u4").tobytes()[: -(-total // 8)], starts
 
 
 @lru_cache(maxsize=1)
-def _decoding_table(lengths: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Id and code length for every string of MAX_BITS bits."""
+def _decoding_table(lengths: bytes) -> np.ndarray:
+    """Id * 32 + code length for every string of MAX_BITS bits."""
     sizes = np.frombuffer(lengths, np.uint8).astype(np.int64)
     order = np.lexsort((np.arange(len(sizes)), sizes))
     order = order[sizes[order] > 0]
     repeats = 1 << (MAX_BITS - sizes[order])
-    ids, bits = np.repeat(order, repeats), np.repeat(sizes[order], repeats)
-    rest = (1 << MAX_BITS) - len(ids)
-    return np.pad(ids, (0, rest)).astype("<u4"), np.pad(bits, (0, rest), constant_values=1)
+    entries = np.repeat(order << 5 | sizes[order], repeats)
+    return np.pad(entries, (0, (1 << MAX_BITS) - len(entries)), constant_values=1)
 
 
 def unpack(payload: bytes, counts: np.ndarray, checkpoints: np.ndarray, lengths: bytes) -> np.ndarray:
     """The ids of a block; `counts` by document. All checkpoints are decoded side by side."""
-    ids_by_bits, sizes_by_bits = _decoding_table(lengths)
+    entries = _decoding_table(lengths)
     parts = -(-counts // CHECKPOINT)
     in_part = np.full(parts.sum(), CHECKPOINT)
     in_part[np.cumsum(parts) - 1] = counts - (parts - 1) * CHECKPOINT
-    data = np.frombuffer(payload + bytes(8), np.uint8).astype(np.uint32)
+    data = np.frombuffer(payload + bytes(8), np.uint8).astype(np.int64)
     # Four bytes from any byte on hold a code of up to 25 bits, wherever it starts.
     windows = data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]
     first = np.cumsum(in_part) - in_part
@@ -181,9 +187,9 @@ def unpack(payload: bytes, counts: np.ndarray, checkpoints: np.ndarray, lengths:
     for step in range(int(left[0]) if len(left) else 0):
         open_parts = np.searchsorted(-left, -step, side="left")
         at, target = at[:open_parts], target[:open_parts]
-        bits = windows[at >> 3] << (at & 7).astype(np.uint32) >> np.uint32(32 - MAX_BITS)
-        ids[target + step] = ids_by_bits[bits]
-        at = at + sizes_by_bits[bits]
+        entry = entries[windows[at >> 3] >> 32 - MAX_BITS - (at & 7) & (1 << MAX_BITS) - 1]
+        ids[target + step] = entry >> 5
+        at = at + (entry & 31)
     return ids
 
 
