@@ -20,8 +20,8 @@ from treeshred.sinks.files import write_table_set
 
 
 def data_files(df: DataFrame) -> list[str]:
-    """The files that `df` is read from, as paths that can be read again."""
-    return [unquote(file) for file in df.inputFiles()]
+    """The files that `df` is read from, in order, as paths that can be read again."""
+    return sorted(unquote(file) for file in df.inputFiles())
 
 
 class TableStore:
